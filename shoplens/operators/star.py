@@ -102,12 +102,17 @@ def fact_sales(clean: DataFrame, locations: DataFrame | None = None) -> DataFram
 
 
 def sales_facts(clean: DataFrame) -> DataFrame:
-    """Fact columns that do not need a dimension lookup."""
-    out = clean.withColumn("date_id", F.to_date("invoice_date"))
-    return (
-        out.withColumn("year", F.year("date_id"))
-        .withColumn("unit_price", half_up(F.col("price"), 2, 10))
-    )
+    """Fact columns that do not need a dimension lookup.
+
+    A materialized clean table already carries date_id and its year partition
+    column; they are kept as stored so that year filters prune partitions.
+    """
+    out = clean
+    if "date_id" not in out.columns:
+        out = out.withColumn("date_id", F.to_date("invoice_date"))
+    if "year" not in out.columns:
+        out = out.withColumn("year", F.year("date_id"))
+    return out.withColumn("unit_price", half_up(F.col("price"), 2, 10))
 
 
 def period_filter(facts: DataFrame, year: int | None) -> DataFrame:
