@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning, costing, forecast, kpis, star
-from shoplens.plans import snapshot
-from shoplens.sources import tables
+from shoplens.config import scratch_folder
+from shoplens.operators import alerts, audit, cleaning, costing, forecast, forecast_views, kpis, quality, star
+from shoplens.plans import alert_job, dashboard, forecast_job, load, snapshot
+from shoplens.plans.warehouse import Warehouse
+from shoplens.sources import headers, tables
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -43,6 +45,13 @@ def facts_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 # ---------------------------------------------------------------- cleaning
 
+def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw feeds under canonical column names, stacked, values as text."""
+    frames = [headers.normalize_columns(f, n) for f, n in
+              zip(raw_sources(spark, folder), [tables.INVOICE_LINES, tables.SHEET_LINES])]
+    return headers.stack_text_sources(frames, ["export_file"])
+
+
 def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.typed_lines(raw_sources(spark, folder)).select(
         "invoice_no", "stock_code", "quantity", "price", "invoice_date"
@@ -227,3 +236,271 @@ def forecast_risk_level(spark: SparkSession, folder: str, decline_pct=forecast.R
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(forecast_stats(spark, folder))
+
+
+# ---------------------------------------------------------------- state tables and warehouse
+
+def _state(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return tables.read_table(spark, folder, name)
+
+
+def seeded_warehouse(spark: SparkSession, folder: str, purpose: str, root: str | None = None,
+                     facts: bool = False) -> Warehouse:
+    """A fresh warehouse whose state tables start from the folder's stored state.
+
+    load_control seeds the watermark, alert_history the alert log and
+    forecast_runs / forecast_rows the forecast tables. With `facts`, the fact
+    table and dimensions hold a full load of all clean lines.
+    """
+    wh = Warehouse(spark, root or scratch_folder(spark, purpose)).init()
+    wh.replace("etl_control", _state(spark, folder, tables.LOAD_CONTROL))
+    wh.replace("alert_log", _state(spark, folder, tables.ALERT_HISTORY))
+    wh.replace("forecast_run", _state(spark, folder, tables.FORECAST_RUNS))
+    wh.replace("forecast_sales", _state(spark, folder, tables.FORECAST_ROWS))
+    if facts:
+        c = clean(spark, folder)
+        locations = star.dim_location(c)
+        wh.replace("dim_product", star.dim_product(c))
+        wh.replace("dim_customer", star.dim_customer(c))
+        wh.replace("dim_date", star.dim_date(c))
+        wh.replace("dim_location", locations)
+        wh.replace("fact_sales", star.fact_sales(c, locations).withColumn("loaded_at", F.localtimestamp()))
+    return wh
+
+
+def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Create an empty warehouse; list its tables with their column counts."""
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse-init")).init(forecast_tables=False)
+    wh.ensure_forecast_tables()
+    rows = [(t, len(wh.schema(t).fields), wh.read(t).count()) for t in wh.tables()]
+    return spark.createDataFrame(rows, "table_name string, columns int, rows bigint")
+
+
+def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored state tables read with their declared schemas: row counts per table."""
+    wh = seeded_warehouse(spark, folder, "warehouse-scan")
+    parts = [wh.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+             for t in ["etl_control", "alert_log", "forecast_run", "forecast_sales"]]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- stored forecasts
+
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _state(spark, folder, tables.FORECAST_RUNS)
+
+
+def _rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _state(spark, folder, tables.FORECAST_ROWS)
+
+
+def latest_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_views.latest_forecast_run(_runs(spark, folder))
+
+
+def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_views.forecast_summary(_runs(spark, folder), _rows(spark, folder))
+
+
+def forecast_top_risks(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_views.forecast_top_risks(_runs(spark, folder), _rows(spark, folder), dim_product(spark, folder))
+
+
+def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_views.forecast_vs_actual(_runs(spark, folder), _rows(spark, folder), facts(spark, folder))
+
+
+def forecast_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_views.forecast_risk_alerts(_runs(spark, folder), _rows(spark, folder), dim_product(spark, folder))
+
+
+def forecast_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a new forecast run into a warehouse seeded with the stored runs."""
+    wh = seeded_warehouse(spark, folder, "forecast-publish")
+    f, p = facts_and_products(spark, folder)
+    return forecast_job.publish_forecast(wh, f, p)
+
+
+# ---------------------------------------------------------------- alerts
+
+def margin_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.margin_windows(facts(spark, folder))
+
+
+def margin_drops(spark: SparkSession, folder: str) -> DataFrame:
+    f, p = facts_and_products(spark, folder)
+    return alerts.margin_drops(alerts.margin_windows(f), p)
+
+
+def margin_alert_message(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.margin_alert_message(margin_drops(spark, folder))
+
+
+def forecast_alert_message(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.forecast_alert_message(forecast_risk_alerts(spark, folder))
+
+
+def _candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.alert_candidates(margin_drops(spark, folder), forecast_risk_alerts(spark, folder))
+
+
+def new_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.new_alerts(_candidates(spark, folder), _state(spark, folder, tables.ALERT_HISTORY)).select(
+        *alerts.ALERT_KEY
+    )
+
+
+def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.alert_outbox(_candidates(spark, folder), _state(spark, folder, tables.ALERT_HISTORY))
+
+
+def alert_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Log every pending alert into a warehouse seeded with the alert history; return the appended rows."""
+    wh = seeded_warehouse(spark, folder, "alert-log")
+    f, p = facts_and_products(spark, folder)
+    before = wh.read("alert_log").agg(F.max("alert_id")).first()[0] or 0
+    alert_job.run_alerts(wh, f, p)
+    return wh.read("alert_log").where(F.col("alert_id") > F.lit(before))
+
+
+def alert_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert job over a warehouse seeded with the stored forecasts and alert history."""
+    wh = seeded_warehouse(spark, folder, "alert-run")
+    f, p = facts_and_products(spark, folder)
+    return alert_job.run_alerts(wh, f, p)
+
+
+def recent_alerts(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    return kpis.recent_alerts(_state(spark, folder, tables.ALERT_HISTORY), year)
+
+
+# ---------------------------------------------------------------- dashboards
+
+def dashboard_overview(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    return dashboard.overview(facts(spark, folder), year)
+
+
+def dashboard_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.customers(facts(spark, folder))
+
+
+def dashboard_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    f, p = facts_and_products(spark, folder)
+    return dashboard.forecast_page(_runs(spark, folder), _rows(spark, folder), p, f)
+
+
+def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest fact date and the time the clean lines were loaded."""
+    return kpis.data_freshness(facts(spark, folder))
+
+
+# ---------------------------------------------------------------- quality and audit
+
+def _raw_rows(spark: SparkSession, folder: str) -> int:
+    return load.raw_row_count(raw_sources(spark, folder))
+
+
+def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_checks(clean(spark, folder), _raw_rows(spark, folder))
+
+
+def clean_rows_available(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.single_check(clean(spark, folder), _raw_rows(spark, folder), "clean_rows_available")
+
+
+def unique_source_row_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.single_check(clean(spark, folder), _raw_rows(spark, folder), "unique_source_row_keys")
+
+
+def required_fact_values_present(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.single_check(clean(spark, folder), _raw_rows(spark, folder), "required_fact_values_present")
+
+
+def rejected_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.single_check(clean(spark, folder), _raw_rows(spark, folder), "rejected_source_rows")
+
+
+def negative_quantities_marked_as_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.single_check(clean(spark, folder), _raw_rows(spark, folder),
+                                "negative_quantities_marked_as_returns")
+
+
+def quality_report(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
+    """Store the five checks against `run_id` in a fresh warehouse and return the stored rows."""
+    wh = Warehouse(spark, scratch_folder(spark, "quality-report")).init()
+    load.store_checks(wh, clean(spark, folder), _raw_rows(spark, folder), run_id)
+    return wh.read("etl_quality_check").select(
+        "run_id", "check_name", "status", "observed_value", "details", "checked_at"
+    )
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, "integrity-audit", facts=True)
+    dims = {t: wh.read(t) for t in ["dim_product", "dim_customer", "dim_date", "dim_location"]}
+    return audit.integrity_audit(wh.read("fact_sales"), dims, wh.read("forecast_run"),
+                                 wh.read("forecast_sales"), wh.read("alert_log"))
+
+
+def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.source_profile({
+        tables.INVOICE_LINES: tables.read_invoice_lines(spark, folder),
+        tables.SHEET_LINES: tables.read_sheet_lines(spark, folder),
+    })
+
+
+def warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.warehouse_profile(facts(spark, folder))
+
+
+# ---------------------------------------------------------------- loads
+
+def _load_warehouse(spark: SparkSession, folder: str, purpose: str, watermark_from_folder: bool = True) -> Warehouse:
+    wh = Warehouse(spark, scratch_folder(spark, purpose)).init()
+    if watermark_from_folder:
+        wh.replace("etl_control", _state(spark, folder, tables.LOAD_CONTROL))
+    return wh
+
+
+def next_chunk(spark: SparkSession, folder: str, chunk_days: int = 0) -> DataFrame:
+    c = clean(spark, folder)
+    w = _state(spark, folder, tables.LOAD_CONTROL).where(F.col("id") == 1).select("last_loaded_date").first()
+    return load.chunk_frame(spark, load.next_chunk(c, None if w is None else w[0], chunk_days))
+
+
+def incremental_load(spark: SparkSession, folder: str, chunk_days: int = 0) -> DataFrame:
+    """Load from an empty warehouse with the folder's watermark; return the fact table."""
+    wh = _load_warehouse(spark, folder, "incremental-load")
+    load.incremental_load(spark, raw_sources(spark, folder), wh, chunk_days, source_path=folder,
+                          clean=clean(spark, folder))
+    return wh.read("fact_sales").select(*star.FACT_COLUMNS)
+
+
+def advance_watermark(spark: SparkSession, folder: str, chunk_days: int = 0) -> DataFrame:
+    wh = _load_warehouse(spark, folder, "advance-watermark")
+    load.incremental_load(spark, raw_sources(spark, folder), wh, chunk_days, source_path=folder,
+                          clean=clean(spark, folder))
+    return wh.read("etl_control")
+
+
+def run_log(spark: SparkSession, folder: str, run_id: int | None = None, source_path: str | None = None) -> DataFrame:
+    wh = _load_warehouse(spark, folder, "run-log")
+    r = load.incremental_load(spark, raw_sources(spark, folder), wh, 0, source_path=source_path or folder,
+                              clean=clean(spark, folder))
+    view = load.run_log_view(wh).where(F.col("run_id") == F.lit(r.run_id))
+    if run_id is not None:
+        view = view.withColumn("run_id", F.lit(int(run_id)).cast("long"))
+    return view.select(
+        "run_id", "started_at", "finished_at", "status", "source_path", "source_rows", "clean_rows",
+        "candidate_fact_rows", "inserted_fact_rows", "rejected_rows", "last_source_date", "error_message",
+    )
+
+
+def staged_backfill(spark: SparkSession, folder: str, chunk_days: int = 30) -> DataFrame:
+    """Backfill an empty warehouse (null watermark) in chunks; one row per run."""
+    wh = _load_warehouse(spark, folder, "staged-backfill", watermark_from_folder=False)
+    results = load.staged_backfill(spark, raw_sources(spark, folder), wh, chunk_days, source_path=folder)
+    rows = [(i + 1, r.chunk.start, r.chunk.end, int(r.inserted_rows)) for i, r in enumerate(results)]
+    return spark.createDataFrame(rows, "run_number int, chunk_start date, chunk_end date, inserted_rows bigint")

@@ -93,8 +93,6 @@ FROM (SELECT DISTINCT CAST(invoice_date AS DATE) AS d FROM clean WHERE invoice_d
 
 DIM_LOCATION_SQL = _facts("SELECT location_id, country FROM locations")
 
-DATA_FRESHNESS_SQL = _facts("SELECT max(date_id) AS latest_date FROM facts")
-
 WAREHOUSE_PROFILE_SQL = _facts("""
 SELECT CAST(count(*) AS BIGINT) AS fact_rows, min(date_id) AS min_date, max(date_id) AS max_date,
        list(DISTINCT year ORDER BY year) FILTER (WHERE year IS NOT NULL) AS years

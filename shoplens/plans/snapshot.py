@@ -75,10 +75,17 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean lines of both raw feeds in `folder`, with date_id and year, materialized."""
+    """Clean lines of both raw feeds in `folder`, with date_id, year and the
+    time they were loaded (loaded_at), materialized."""
     paths = [tables.table_path(folder, tables.INVOICE_LINES), tables.table_path(folder, tables.SHEET_LINES)]
     fp = input_fingerprint(spark, paths)
     clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder))
-    shaped = clean.withColumn("date_id", F.to_date("invoice_date")).withColumn("year", F.year("date_id"))
+    shaped = (
+        clean.withColumn("date_id", F.to_date("invoice_date"))
+        .withColumn("year", F.year("date_id"))
+        .withColumn("loaded_at", F.localtimestamp())
+    )
     stored = materialize(spark, shaped, "clean_lines", fp, partition_by=["year"])
-    return stored.select(*cleaning.CLEAN_COLUMNS, "date_id", F.col("year").cast("int").alias("year"))
+    return stored.select(
+        *cleaning.CLEAN_COLUMNS, "date_id", F.col("year").cast("int").alias("year"), "loaded_at"
+    )

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.parse import as_text
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# canonical_name runs inside workbook-parsing tasks; ship it by value.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 # The eight columns every raw source must provide, in canonical order.
 REQUIRED_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity",
