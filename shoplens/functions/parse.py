@@ -20,29 +20,29 @@ _US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 _WHOLE = r"^([+-]?\d+)(\.0+)?$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_timestamp(c: Column, dtype: T.DataType) -> Column:
     """Invoice time as timestamp_ntz; unparseable text gives null.
 
-    Text is matched against the two export formats and assembled with
-    try_make_timestamp_ntz, which is time-zone free and null for impossible
-    dates such as 2/30/2023.
+    Text is matched against the two export formats (one pattern test each),
+    its fields are cut out by position or by a single split, and the value is
+    assembled with try_make_timestamp_ntz, which is time-zone free and null for
+    impossible dates such as 2/30/2023.
     """
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return c.cast(T.TimestampNTZType())
-    if isinstance(dtype, T.DateType):
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
         return c.cast(T.TimestampNTZType())
     s = c.cast("string")
     iso = F.try_make_timestamp_ntz(
-        _part(s, _ISO_TS, 1), _part(s, _ISO_TS, 2), _part(s, _ISO_TS, 3),
-        _part(s, _ISO_TS, 4), _part(s, _ISO_TS, 5), _part(s, _ISO_TS, 6),
+        _int(F.substring(s, 1, 4)), _int(F.substring(s, 6, 2)), _int(F.substring(s, 9, 2)),
+        _int(F.substring(s, 12, 2)), _int(F.substring(s, 15, 2)), _int(F.substring(s, 18, 2)),
     )
+    parts = F.split(s, "[/ :]")
     us = F.try_make_timestamp_ntz(
-        _part(s, _US_TS, 3), _part(s, _US_TS, 1), _part(s, _US_TS, 2),
-        _part(s, _US_TS, 4), _part(s, _US_TS, 5), F.lit(0),
+        _int(parts.getItem(2)), _int(parts.getItem(0)), _int(parts.getItem(1)),
+        _int(parts.getItem(3)), _int(parts.getItem(4)), F.lit(0),
     )
     return (
         F.when(s.rlike(_ISO_TS), iso)
@@ -59,7 +59,7 @@ def parse_quantity(c: Column, dtype: T.DataType) -> Column:
         d = c.cast("double")
         return F.when(~F.isnan(d) & (d == F.floor(d)), c.try_cast("int"))
     s = c.cast("string")
-    return F.when(s.rlike(_WHOLE), F.regexp_extract(s, _WHOLE, 1).try_cast("int"))
+    return F.when(s.rlike(_WHOLE), F.substring_index(s, ".", 1).try_cast("int"))
 
 
 def parse_price(c: Column, dtype: T.DataType) -> Column:
@@ -84,7 +84,8 @@ def customer_text(c: Column, dtype: T.DataType) -> Column:
         )
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return c.cast("string")
-    return F.regexp_replace(c.cast("string"), r"\.0$", "")
+    s = c.cast("string")
+    return F.when(s.endswith(".0"), F.substr(s, F.lit(1), F.length(s) - 2)).otherwise(s)
 
 
 def as_text(c: Column, dtype: T.DataType) -> Column:

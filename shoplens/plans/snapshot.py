@@ -15,6 +15,7 @@ readers never see a half-written table and concurrent builders do not clash.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,30 @@ from shoplens.operators import cleaning
 from shoplens.sources import tables
 
 
+NAMESPACE_CONF = "spark.shoplens.snapshot.namespace"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of every file under `paths`: name, size and modification time."""
+def code_digest() -> str:
+    """Digest of the package's source, so a code change never reuses an old table."""
+    root = os.path.dirname(os.path.abspath(shoplens.__file__))
     h = hashlib.sha256(shoplens.__version__.encode())
+    for dirpath, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(dirpath, name), "rb") as fh:
+                h.update(name.encode())
+                h.update(fh.read())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the code and of every file under `paths`: name, size and modification time."""
+    h = hashlib.sha256(code_digest().encode())
     for path in paths:
         fs, p = _hadoop_fs(spark, path)
         it = fs.listFiles(p, True)
@@ -60,8 +76,13 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` once under <checkpoint root>/shoplens/<name>/<fingerprint> and read it back."""
-    root = f"{checkpoint_root(spark)}/shoplens/{name}"
+    """Write `df` once under <checkpoint root>/shoplens/<namespace>/<name>/<fingerprint> and read it back.
+
+    The namespace comes from the session setting `spark.shoplens.snapshot.namespace`
+    (default `shared`); a job that must not reuse earlier tables sets its own.
+    """
+    namespace = spark.conf.get(NAMESPACE_CONF, "shared")
+    root = f"{checkpoint_root(spark)}/shoplens/{namespace}/{name}"
     final = f"{root}/{fingerprint}"
     if not _exists(spark, f"{final}/_SUCCESS"):
         staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
