@@ -438,10 +438,17 @@ def quality_report(spark: SparkSession, folder: str, run_id: int = 1) -> DataFra
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    wh = seeded_warehouse(spark, folder, "integrity-audit", facts=True)
-    dims = {t: wh.read(t) for t in ["dim_product", "dim_customer", "dim_date", "dim_location"]}
-    return audit.integrity_audit(wh.read("fact_sales"), dims, wh.read("forecast_run"),
-                                 wh.read("forecast_sales"), wh.read("alert_log"))
+    """Constraint checks over a full load of all clean lines and the stored state tables.
+
+    The facts and dimensions are derived from the materialized clean lines as a
+    load would write them, without writing them again.
+    """
+    c = clean(spark, folder)
+    locations = star.dim_location(c)
+    dims = {"dim_product": star.dim_product(c), "dim_customer": star.dim_customer(c),
+            "dim_date": star.dim_date(c), "dim_location": locations}
+    return audit.integrity_audit(star.fact_sales(c, locations), dims, _runs(spark, folder),
+                                 _rows(spark, folder), _state(spark, folder, tables.ALERT_HISTORY))
 
 
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,15 +229,22 @@ def recent_alerts(alerts: DataFrame, year: int | None = None, top: int = 10) ->
     )
 
 
-def approx_kpi_distincts(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of orders, products and customers per year.
-
-    Each estimate is a fixed-size sketch merged across partitions, so its cost
-    does not grow with the number of distinct values.
+def approx_kpi_distincts(facts: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimates of orders, products and registered customers per year.
+
+    Each estimate is a DataSketches HLL sketch of at most 2^lg_config_k
+    registers, built per partition and merged, so its memory and shuffle cost do
+    not grow with the number of distinct values; the relative standard error is
+    about 1.04 / sqrt(2^lg_config_k) (0.4 % at the default) and small counts are
+    exact.
     """
     sale = _is_sale()
+
+    def est(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("long")
+
     return facts.groupBy(F.year("date_id").cast("int").alias("year")).agg(
-        F.approx_count_distinct(F.when(sale, F.col("invoice_no")), rsd).cast("long").alias("approx_orders"),
-        F.approx_count_distinct(F.when(sale, F.col("stock_code")), rsd).cast("long").alias("approx_skus"),
-        F.approx_count_distinct(F.when(_registered(), F.col("customer_id")), rsd).cast("long").alias("approx_customers"),
+        est(F.when(sale, F.col("invoice_no"))).alias("approx_orders"),
+        est(F.when(sale, F.col("stock_code"))).alias("approx_skus"),
+        est(F.when(_registered(), F.col("customer_id"))).alias("approx_customers"),
     )

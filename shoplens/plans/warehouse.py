@@ -95,6 +95,13 @@ class Warehouse:
         self._writer(table, df).mode("errorifexists").parquet(self._version_path(table, nxt))
 
     # ------------------------------------------------------------ setup
+    def _create_empty(self, table: str) -> None:
+        """A committed first version with no data files; reads return no rows."""
+        fs, p = self._fs(self._version_path(table, 1))
+        fs.mkdirs(p)
+        fs2, marker = self._fs(f"{self._version_path(table, 1)}/_SUCCESS")
+        fs2.create(marker, True).close()
+
     def init(self, forecast_tables: bool = True) -> "Warehouse":
         """Create missing tables empty and seed the watermark row (id 1, null)."""
         wanted = dict(schemas.CORE_TABLES)
@@ -102,7 +109,7 @@ class Warehouse:
             wanted.update(schemas.FORECAST_TABLES)
         for table in wanted:
             if not self.exists(table):
-                self.replace(table, self.empty(table))
+                self._create_empty(table)
         control = self.read("etl_control")
         if control.where(F.col("id") == 1).limit(1).count() == 0:
             seed = self.spark.createDataFrame([(1, None)], self.schema("etl_control"))
@@ -112,7 +119,7 @@ class Warehouse:
     def ensure_forecast_tables(self) -> "Warehouse":
         for table in schemas.FORECAST_TABLES:
             if not self.exists(table):
-                self.replace(table, self.empty(table))
+                self._create_empty(table)
         return self
 
     def tables(self) -> list[str]:
