@@ -39,8 +39,7 @@ def facts(spark: SparkSession, folder: str, with_location: bool = False) -> Data
 
 
 def facts_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    c = clean(spark, folder)
-    return star.sales_facts(c), star.dim_product(c)
+    return star.sales_facts(clean(spark, folder)), snapshot.product_table(spark, folder)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -112,7 +111,7 @@ def period_filter(spark: SparkSession, folder: str, year: int | None = None) ->
 # ---------------------------------------------------------------- star schema
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_product(clean(spark, folder))
+    return snapshot.product_table(spark, folder)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,8 +184,10 @@ def approx_kpi_distincts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast
 
 def _weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly revenue per product, checkpointed: the forecast reads it several
+    times (calendar, eligibility, dense grid), and it is small next to the facts."""
     f, p = facts_and_products(spark, folder)
-    return forecast.weekly_revenue(f, p)
+    return snapshot.checkpointed(forecast.weekly_revenue(f, p))
 
 
 def forecast_stats(spark: SparkSession, folder: str, min_weeks: int = forecast.MIN_HISTORY_WEEKS) -> DataFrame:

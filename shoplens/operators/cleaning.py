@@ -11,6 +11,7 @@ so no single task ever has to emit an unbounded number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -148,17 +149,22 @@ def expand_copies(lines: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
     return small.unionByName(big)
 
 
-def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None) -> DataFrame:
+def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
+                stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Typed, filtered, keyed and costed clean lines of all raw sources.
 
     One row per kept raw line (identical lines all stay). `source_row_key` is
     the line digest, a dash and the 0-based ordinal among identical lines.
     `cost` (stock_code, unit_cost) defaults to the unit cost computed from these
-    same lines.
+    same lines. The distinct lines feed both the cost and the lines themselves;
+    `stage` (for example a reliable checkpoint) materializes them once so the
+    raw input is scanned and aggregated only once.
     """
     from shoplens.operators.costing import unit_cost_from_lines
 
     lines = distinct_lines(kept_lines(frames))
+    if stage is not None:
+        lines = stage(lines)
     if cost is None:
         cost = unit_cost_from_lines(lines)
     return costed_lines(lines, cost)

@@ -63,8 +63,8 @@ def raw_row_count(frames: list[DataFrame]) -> int:
 def materialized_clean(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
     """Clean lines, checkpointed to the shared checkpoint folder (reliable, not local)."""
     checkpoint_root(spark)
-    clean = cleaning.clean_lines(frames).withColumn("date_id", F.to_date("invoice_date"))
-    return clean.checkpoint(eager=True)
+    clean = cleaning.clean_lines(frames, stage=lambda d: d.checkpoint(eager=True))
+    return clean.withColumn("date_id", F.to_date("invoice_date")).checkpoint(eager=True)
 
 
 def source_dates(clean: DataFrame):

@@ -95,12 +95,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
     return spark.read.parquet(final)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable, eager checkpoint into the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines of both raw feeds in `folder`, with date_id, year and the
     time they were loaded (loaded_at), materialized."""
     paths = [tables.table_path(folder, tables.INVOICE_LINES), tables.table_path(folder, tables.SHEET_LINES)]
     fp = input_fingerprint(spark, paths)
-    clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder))
+    clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder), stage=checkpointed)
     shaped = (
         clean.withColumn("date_id", F.to_date("invoice_date"))
         .withColumn("year", F.year("date_id"))
@@ -110,3 +116,16 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(
         *cleaning.CLEAN_COLUMNS, "date_id", F.col("year").cast("int").alias("year"), "loaded_at"
     )
+
+
+def product_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension of all clean lines, materialized beside them.
+
+    Descriptions are needed by several small reports; reading them from a
+    stored dimension (one row per product) avoids re-aggregating all history.
+    """
+    from shoplens.operators import star
+
+    paths = [tables.table_path(folder, tables.INVOICE_LINES), tables.table_path(folder, tables.SHEET_LINES)]
+    fp = input_fingerprint(spark, paths)
+    return materialize(spark, star.dim_product(clean_table(spark, folder)), "dim_product", fp)
