@@ -184,10 +184,11 @@ def approx_kpi_distincts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast
 
 def _weekly(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly revenue per product, checkpointed: the forecast reads it several
-    times (calendar, eligibility, dense grid), and it is small next to the facts."""
+    """Weekly revenue per product, written once to the checkpoint folder: the
+    forecast reads it several times (calendar, eligibility, dense grid), and it
+    is small next to the facts."""
     f, p = facts_and_products(spark, folder)
-    return snapshot.checkpointed(forecast.weekly_revenue(f, p))
+    return snapshot.checkpointed(forecast.weekly_revenue(f, p), "weekly-revenue")
 
 
 def forecast_stats(spark: SparkSession, folder: str, min_weeks: int = forecast.MIN_HISTORY_WEEKS) -> DataFrame:

@@ -172,8 +172,11 @@ def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
 
 def costed_lines(lines: DataFrame, cost: DataFrame) -> DataFrame:
     """Attach cost, revenue, profit and keys to distinct lines and expand them."""
+    # A null-safe key keeps Catalyst from inferring a not-null filter on one
+    # side only, so both uses of `lines` plan identically and share one shuffle.
+    c = cost.select(F.col("stock_code").alias("_cost_code"), "unit_cost")
     costed = (
-        lines.join(cost.select("stock_code", "unit_cost"), "stock_code", "left")
+        lines.join(c, lines["stock_code"].eqNullSafe(c["_cost_code"]), "left").drop("_cost_code")
         .withColumn("is_return", flag_returns())
         .withColumn("digest", line_digest())
         .withColumn("revenue", half_even(F.col("price") * F.col("quantity"), 2, 12))

@@ -61,10 +61,12 @@ def raw_row_count(frames: list[DataFrame]) -> int:
 
 
 def materialized_clean(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
-    """Clean lines, checkpointed to the shared checkpoint folder (reliable, not local)."""
+    """Clean lines, written once to the shared checkpoint folder and read back."""
+    from shoplens.plans.snapshot import checkpointed
+
     checkpoint_root(spark)
-    clean = cleaning.clean_lines(frames, stage=lambda d: d.checkpoint(eager=True))
-    return clean.withColumn("date_id", F.to_date("invoice_date")).checkpoint(eager=True)
+    clean = cleaning.clean_lines(frames, stage=lambda d: checkpointed(d, "distinct-lines"))
+    return checkpointed(clean.withColumn("date_id", F.to_date("invoice_date")), "clean-lines")
 
 
 def source_dates(clean: DataFrame):

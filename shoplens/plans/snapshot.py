@@ -17,12 +17,13 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shoplens
-from shoplens.config import checkpoint_root
+from shoplens.config import checkpoint_root, scratch_folder
 from shoplens.operators import cleaning
 from shoplens.sources import tables
 
@@ -74,9 +75,11 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     return fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst))
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
+def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str, fingerprint: str,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` once under <checkpoint root>/shoplens/<namespace>/<name>/<fingerprint> and read it back.
+    """Write `build()` once under <checkpoint root>/shoplens/<namespace>/<name>/<fingerprint> and read it back.
+
+    `build` is only called when the table is not there yet.
 
     The namespace comes from the session setting `spark.shoplens.snapshot.namespace`
     (default `shared`); a job that must not reuse earlier tables sets its own.
@@ -86,7 +89,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
     final = f"{root}/{fingerprint}"
     if not _exists(spark, f"{final}/_SUCCESS"):
         staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        writer = build().write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
@@ -95,10 +98,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
     return spark.read.parquet(final)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write `df` once as Parquet in a new folder under the shared checkpoint root
+    and read it back, cutting the lineage.
+
+    Unlike an eager RDD checkpoint, which runs the plan once to count and again
+    to write, this computes the plan once; the files are columnar and
+    compressed, and survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,13 +117,17 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     time they were loaded (loaded_at), materialized."""
     paths = [tables.table_path(folder, tables.INVOICE_LINES), tables.table_path(folder, tables.SHEET_LINES)]
     fp = input_fingerprint(spark, paths)
-    clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder), stage=checkpointed)
-    shaped = (
-        clean.withColumn("date_id", F.to_date("invoice_date"))
-        .withColumn("year", F.year("date_id"))
-        .withColumn("loaded_at", F.localtimestamp())
-    )
-    stored = materialize(spark, shaped, "clean_lines", fp, partition_by=["year"])
+
+    def build() -> DataFrame:
+        clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder),
+                                     stage=lambda d: checkpointed(d, "distinct-lines"))
+        return (
+            clean.withColumn("date_id", F.to_date("invoice_date"))
+            .withColumn("year", F.year("date_id"))
+            .withColumn("loaded_at", F.localtimestamp())
+        )
+
+    stored = materialize(spark, build, "clean_lines", fp, partition_by=["year"])
     return stored.select(
         *cleaning.CLEAN_COLUMNS, "date_id", F.col("year").cast("int").alias("year"), "loaded_at"
     )
@@ -128,4 +143,4 @@ def product_table(spark: SparkSession, folder: str) -> DataFrame:
 
     paths = [tables.table_path(folder, tables.INVOICE_LINES), tables.table_path(folder, tables.SHEET_LINES)]
     fp = input_fingerprint(spark, paths)
-    return materialize(spark, star.dim_product(clean_table(spark, folder)), "dim_product", fp)
+    return materialize(spark, lambda: star.dim_product(clean_table(spark, folder)), "dim_product", fp)
