@@ -62,9 +62,9 @@ def test_restart_after_partial_facts(spark, inputs, tmp_path):
     assert 0 < kept < clean.count() and wh.watermark() is None
     rerun = load.incremental_load(spark, frames, wh, 0, "test", clean, raw, bounds)
     assert rerun.inserted_rows == clean.count() - kept
-    reference = Warehouse(spark, str(tmp_path / "ref")).init()
-    load.incremental_load(spark, frames, reference, 0, "test", clean, raw, bounds)
-    assert _facts(wh) == _facts(reference)
+    uninterrupted = Warehouse(spark, str(tmp_path / "uninterrupted")).init()
+    load.incremental_load(spark, frames, uninterrupted, 0, "test", clean, raw, bounds)
+    assert _facts(wh) == _facts(uninterrupted)
     assert load.incremental_load(spark, frames, wh, 0, "test", clean, raw, bounds).inserted_rows == 0
 
 

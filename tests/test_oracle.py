@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Every query with expected-result SQL equals that SQL run by DuckDB over the same tables."""
 
 import datetime as dt
 import decimal
@@ -13,7 +13,7 @@ from shoplens.operators import alerts_sql, cleaning_sql, forecast_sql, kpis_sql,
 TABLES = ["invoice_lines", "sheet_lines", "load_control", "alert_history", "forecast_runs", "forecast_rows"]
 
 
-def _reference_queries():
+def _expected_result_queries():
     out = {}
     for module in (cleaning_sql, kpis_sql, forecast_sql, alerts_sql, quality_sql):
         for attr in dir(module):
@@ -24,7 +24,7 @@ def _reference_queries():
     return out
 
 
-REFERENCE = _reference_queries()
+EXPECTED = _expected_result_queries()
 
 
 def _norm(v):
@@ -48,18 +48,18 @@ def _duck(folder):
     return con
 
 
-def test_reference_sql_covers_the_core_queries():
+def test_expected_sql_covers_the_core_queries():
     assert {"clean_lines", "kpi_snapshot", "weighted_forecast",
-            "dim_product", "top_products"} <= set(REFERENCE)
+            "dim_product", "top_products"} <= set(EXPECTED)
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_query_matches_reference(spark, small_dir, odd_dir, which, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_query_matches_expected_sql(spark, small_dir, odd_dir, which, name):
     folder = small_dir if which == "small" else odd_dir
     df = getattr(entrypoints, name)(spark, folder)
     got = sorted(repr(tuple(_norm(x) for x in r)) for r in df.collect())
-    res = _duck(folder).execute(REFERENCE[name])
+    res = _duck(folder).execute(EXPECTED[name])
     assert [c[0] for c in res.description] == df.columns
     want = sorted(repr(tuple(_norm(x) for x in r)) for r in res.fetchall())
     assert got == want
