@@ -128,8 +128,10 @@ def run_log_view(wh: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------------ steps
 
-def store_checks(wh: Warehouse, clean: DataFrame, raw_rows: int, run_id: int) -> list:
-    checks = quality.quality_checks(clean, raw_rows).collect()
+def store_checks(wh: Warehouse, clean: DataFrame, raw_rows: int, run_id: int, checks: list | None = None) -> list:
+    """Compute the five checks (unless given) and store them against `run_id`."""
+    if checks is None:
+        checks = quality.quality_checks(clean, raw_rows).collect()
     checked_at = now()
     rows = [(run_id, c.check_name, c.status, int(c.observed_value), c.details, checked_at) for c in checks]
     wh.append("etl_quality_check", wh.spark.createDataFrame(rows, wh.schema("etl_quality_check")))
@@ -178,11 +180,14 @@ def append_facts(wh: Warehouse, new_facts: DataFrame) -> int:
 
 def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse, chunk_days: int = 0,
                      source_path: str = "", clean: DataFrame | None = None,
-                     raw_rows: int | None = None, bounds=None) -> LoadResult:
+                     raw_rows: int | None = None, bounds=None, checks: list | None = None,
+                     dimensions_current: bool = False) -> LoadResult:
     """Load the next chunk of clean lines after the watermark into the warehouse.
 
-    `clean`, `raw_rows` and `bounds` let a caller that runs several loads over
-    the same input (a staged backfill) clean it once.
+    `clean`, `raw_rows`, `bounds` and `checks` let a caller that runs several
+    loads over the same input (a staged backfill) clean and check it once;
+    `dimensions_current` says the dimensions were already merged from this
+    same input, so merging again would change nothing.
     """
     run_id = next_run_id(wh)
     started = now()
@@ -194,7 +199,7 @@ def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse
         if clean is None:
             clean = materialized_clean(spark, frames)
         result.source_rows = raw_rows
-        checks = store_checks(wh, clean, raw_rows, run_id)
+        checks = store_checks(wh, clean, raw_rows, run_id, checks)
         result.checks = checks
         by_name = {c.check_name: c for c in checks}
         result.clean_rows = int(by_name["clean_rows_available"].observed_value)
@@ -205,7 +210,8 @@ def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse
             result.status = FAILED
             result.error_message = "quality checks failed: " + ", ".join(failed)
         else:
-            merge_dimensions(wh, clean)
+            if not dimensions_current:
+                merge_dimensions(wh, clean)
             chunk = next_chunk(clean, wh.watermark(), chunk_days, bounds)
             result.chunk = chunk
             if not chunk.empty:
@@ -231,8 +237,11 @@ def staged_backfill(spark: SparkSession, frames: list[DataFrame], wh: Warehouse,
                     source_path: str = "") -> list[LoadResult]:
     """Repeat incremental_load with `chunk_days` until a run finds nothing new.
 
-    The raw input is cleaned once and shared by all runs. The final empty run
-    is logged but not returned.
+    The raw input is cleaned and checked once and shared by all runs; every run
+    still stores the checks against its own run id and logs itself. The first
+    run merges the dimensions from all clean lines; later runs would merge the
+    same rows again, which changes nothing, so they skip it. The final empty
+    run is logged but not returned.
     """
     if chunk_days <= 0:
         raise ValueError("chunk_days must be positive for a staged backfill")
@@ -240,8 +249,11 @@ def staged_backfill(spark: SparkSession, frames: list[DataFrame], wh: Warehouse,
     clean = materialized_clean(spark, frames)
     bounds = source_dates(clean)
     results = []
+    checks = None
     while True:
-        r = incremental_load(spark, frames, wh, chunk_days, source_path, clean, raw_rows, bounds)
+        r = incremental_load(spark, frames, wh, chunk_days, source_path, clean, raw_rows, bounds,
+                             checks=checks, dimensions_current=checks is not None)
+        checks = r.checks or None
         if r.status != SUCCESS or r.chunk.empty:
             if r.status != SUCCESS:
                 results.append(r)
