@@ -93,7 +93,10 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str,
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        if not _rename(spark, staging, final) and not _exists(spark, f"{final}/_SUCCESS"):
+        # A concurrent builder may have published first; renaming onto an existing
+        # folder would nest this copy inside it, so only rename into a free path.
+        published = not _exists(spark, final) and _rename(spark, staging, final)
+        if not published and not _exists(spark, f"{final}/_SUCCESS"):
             raise RuntimeError(f"could not publish materialized table {final}")
     return spark.read.parquet(final)
 
