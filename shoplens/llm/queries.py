@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import scratch_folder
-from shoplens.llm import archives, bpe, decontamination, language, simhash, token_files, toxicity, vectors
+from shoplens.llm import archives, bpe, decontamination, language, repeats, simhash, token_files, toxicity, vectors
 from shoplens.llm.common import read_table
 
 SHINGLE_WORDS = 4
@@ -86,3 +86,10 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage found in the documents."""
     return decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages that occur earlier from all documents; sizes and a digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", (F.size("removed") / 2).cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
