@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, decontamination, repeats, simhash, toxicity
-from shoplens.llm.common import read_table, staged
+from shoplens.llm.common import behind_plain_names, read_table, staged
 from shoplens.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, held_out
 
 # Documents at least this likely to be toxic are left out.
@@ -21,30 +21,33 @@ TOXIC_FROM = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones takes for toxic."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"), ~held_out())
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return toxicity.score(rows, model).filter(F.col("toxicity") < TOXIC_FROM).select("row.*")
+    rows = behind_plain_names(docs, "text")
+    clean = toxicity.score(rows, model).filter(F.col("toxicity") < TOXIC_FROM)
+    return clean.select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with linked SimHash fingerprints, that with the smallest id."""
     groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").dropDuplicates(["doc_id"]))
+    # A number stands for a null id, so that one dealing of the documents serves join and grouping.
+    key = F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("key")
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    return docs.select(key, F.struct("*").alias("row")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds, and parts of characters left at a cut.
 
-    `n_chars` is counted again. A document of which nothing is left stays, empty.
+    `n_chars` is counted again. A null text becomes an empty one. A document of which nothing is left stays, empty.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    rows = behind_plain_names(docs, "doc_id", "text")
     found = repeats.remove_repeats(rows)
     kept = F.col("kept").cast("string")
-    whole = F.when(F.col("n_removed") == 0, kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
-    text = F.when(F.col("row.text").isNotNull(), whole)
+    text = F.when(F.col("n_removed") == 0, kept).otherwise(
+        F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
     return found.select(*(text.alias(c) if c == "text" else
-                          F.length(text).cast("long").alias(c) if c == "n_chars" else F.col(f"row.`{c}`").alias(c)
-                          for c in docs.columns))
+                          F.length(text).cast("long").alias(c) if c == "n_chars" else F.col(r).alias(c)
+                          for c, r in zip(docs.columns, rows.columns, strict=True)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

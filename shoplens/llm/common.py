@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,35 @@ from shoplens.config import scratch_folder
 # Text is handed to numpy in slices of about this many bytes, so that a
 # worker's memory does not depend on Spark's batch size or on long documents
 # sharing a batch.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_BATCH_BYTES = "67108864b"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings for tasks that work on long texts in Python.
+
+    Arrow batches hold 8 MB unless the session names another size; Spark's own
+    64 MB would be in memory several times over. Local Python workers import the
+    library from where this process did; on a cluster it is installed on, or
+    shipped to, the executors.
+    """
+    if spark.conf.get(BATCH_SETTING) == SPARK_BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, "8m")
+    environment = spark.sparkContext.environment
+    if spark.sparkContext.master.startswith("local") and "PYTHONPATH" not in environment:
+        environment["PYTHONPATH"] = str(Path(__file__).resolve().parents[2])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result used more than once to the shared scratch folder and read it back."""
     spark = df.sparkSession
+    prepare(spark)
     path = f"{scratch_folder(spark, purpose)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -83,23 +103,35 @@ def with_results(df: DataFrame, text: str, results: T.StructType,
     taken = {f.name.lower() for f in results.fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in taken]
     schema = T.StructType(kept + list(results.fields))
-    n = len(kept)
+    names = [f.name for f in kept]
+    # The text is sent once, also where it is among the columns that pass through.
+    at = next((i for i, f in enumerate(kept) if f.name == text and isinstance(f.dataType, T.StringType)), None)
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
         out = to_arrow_schema(schema)
-        for batch, arrays in work(batches):
-            columns = [batch.column(i) for i in range(n)]
+
+        def named():
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], batch.column(-1 if at is None else at)],
+                                                 names=[*(f"c{i}" for i in range(len(names))), "__text"])
+
+        for batch, arrays in work(named()):
             columns = [c if c.type == f.type else c.cast(f.type)
-                       for c, f in zip(columns + arrays, out, strict=True)]
+                       for c, f in zip(batch.columns[:-1] + arrays, out, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in out])
 
-    source = df.select(*(F.col(f"`{f.name}`") for f in kept),
-                       F.col(f"`{text}`").cast("string").alias("__text"))
+    source = df.select(*(F.col(f"`{n}`") for n in names),
+                       *([F.col(f"`{text}`").cast("string").alias("__text")] if at is None else []))
     return source.mapInArrow(run, schema)
 
 
+def behind_plain_names(df: DataFrame, *needed: str) -> DataFrame:
+    """Rename all columns but the needed ones, so that none has the name of a result."""
+    return df.toDF(*(c if c in needed else f"column_{i}" for i, c in enumerate(df.columns)))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (the finalizer of SplitMix64)."""
     x = x ^ (x >> np.uint64(30))

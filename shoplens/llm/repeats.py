@@ -11,7 +11,8 @@ Where different segments share a hash, their texts go into a run-length index:
 a Burrows-Wheeler transform cut into runs, each with the place of its first
 string. A segment is streamed through the index from its end; every step gives
 the row of the text from there on, whose run says whether the same `length`
-bytes start earlier.
+bytes start earlier. Only where one hash has more segments than an index should
+hold are their windows compared by digest.
 """
 
 from __future__ import annotations
@@ -30,13 +31,15 @@ from shoplens.llm.common import mix, ranges, slices, staged, text_buffer
 GRAM = 24
 LENGTH = 100
 # Windows hashed at once.
-PIECE = 1 << 20
+PIECE = 1 << 18
 # Segments that a task holds before it sends them on.
-HELD_SEGMENTS = 1 << 20
+HELD_SEGMENTS = 1 << 18
 # Bytes of text whose segments share a bucket, about.
 BUCKET_TEXT = 8 << 20
 # Text indexed at once; a group of segments with one hash is never cut.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
+# Segments with one hash and more text than this are compared window by window.
+CROWD_BYTES = 1 << 18
 END = 255  # occurs in no UTF-8 text
 # The place of a byte also says which text it is from, in case a document id repeats.
 PLACE_BITS = 40
@@ -222,6 +225,73 @@ COPY, OPEN = 0, 1
 NO_ID = np.iinfo(np.int64).min
 
 
+def _row(bucket: int, settled: int, values: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket], pa.int64()), pa.array([settled], pa.int32()),
+         *(pa.array([values[k].tobytes() if k in values else b""], pa.binary()) for k in ARRAYS)],
+        names=["bucket", "settled", *ARRAYS])
+
+
+def _send(held: list[tuple], bucket_bits: int) -> Iterator[pa.RecordBatch]:
+    """Pack segments by the bucket of their hash.
+
+    Copies among them are settled here, so a passage in very many documents is
+    dealt once for each batch of segments.
+    """
+    values = {k: np.concatenate(x) for k, x in zip(ARRAYS, zip(*held, strict=True), strict=True)}
+    order, same = repeated(*(values[k] for k in ARRAYS[:4]))
+    again, order = order[same], order[~same]
+    bucket = (values["key"][order] >> np.uint64(64 - bucket_bits)).astype(np.int64)
+    cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        yield _row(bucket[a], 0, {k: v[order[a:b]] for k, v in values.items()})
+    if len(again):
+        yield _row(int(again[0]) % (1 << bucket_bits), 1, {k: values[k][again] for k in ARRAYS[2:]})
+
+
+def _settle(bucket: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Find copies among all segments of a bucket, and those whose hash different segments share."""
+    key, content, doc, place, windows = (
+        np.concatenate([np.frombuffer(r[k], np.uint64 if k in ("key", "content") else np.int64) for r in bucket])
+        for k in ARRAYS)
+
+    def alike(order):
+        same = key[order][1:] == key[order][:-1]
+        return np.r_[False, same][: len(order)] | np.r_[same, False][: len(order)] | (windows[order] >= TWICE)
+
+    # Most hashes occur once, in one place, and are done with.
+    order = np.argsort(key)
+    use = order[alike(order)]
+    key, content, doc, place, windows = (x[use] for x in (key, content, doc, place, windows))
+    order, same = repeated(key, content, doc, place)
+    yield _spans(COPY, *(x[order[same]] for x in (doc, place, windows)))
+    order = order[~same]
+    order = order[alike(order)]
+    yield _spans(OPEN, *(x[order] for x in (doc, place, windows, key)))
+
+
+def _sorted_out(dealt: DataFrame) -> DataFrame:
+    def sort_out(batches):
+        held: list[dict] = []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                r = batch.slice(i, 1).to_pylist()[0]
+                if r["settled"]:
+                    yield _spans(COPY, *(np.frombuffer(r[k], np.int64) for k in ARRAYS[2:]))
+                    continue
+                if held and held[-1]["bucket"] != r["bucket"]:
+                    yield from _settle(held)
+                    held = []
+                held.append(r)
+        if held:
+            yield from _settle(held)
+
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort_out, SPAN)
+
+
+DEALT = "bucket long, settled int, " + ", ".join(f"{k} binary" for k in ARRAYS)
+
+
 def segment_copies(docs: DataFrame, length: int, bucket_bits: int) -> DataFrame:
     """Deal all segments by their hash and sort them out.
 
@@ -231,27 +301,6 @@ def segment_copies(docs: DataFrame, length: int, bucket_bits: int) -> DataFrame:
     def cut(batches):
         held: list[tuple] = []
         size = 0
-
-        def send():
-            key, content, doc, place, windows = (np.concatenate(x) for x in zip(*held, strict=True))
-            order, same = repeated(key, content, doc, place)
-            again, order = order[same], order[~same]
-            # Copies within a task are settled here, so a passage in very many documents is dealt once per task.
-            values = {"key": key, "content": content, "doc": doc, "place": place, "windows": windows}
-            bucket = (key[order] >> np.uint64(64 - bucket_bits)).astype(np.int64)
-            cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                yield row(bucket[a], 0, {k: v[order[a:b]] for k, v in values.items()})
-            for a in range(0, len(again), 1 << 16):
-                yield row((a >> 16) % (1 << bucket_bits), 1, {k: v[again[a: a + (1 << 16)]] for k, v in values.items()
-                                                             if k in ("doc", "place", "windows")})
-
-        def row(bucket, settled, values):
-            return pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int64()), pa.array([settled], pa.int32()),
-                 *(pa.array([values[k].tobytes() if k in values else b""], pa.binary()) for k in ARRAYS)],
-                names=["bucket", "settled", *ARRAYS])
-
         for batch in slices(batches, "text"):
             data, offsets = text_buffer(batch.column("text"))
             ids, tags = np.asarray(batch.column("doc_id")), np.asarray(batch.column("tag"))
@@ -261,58 +310,64 @@ def segment_copies(docs: DataFrame, length: int, bucket_bits: int) -> DataFrame:
                     held.append((key, content, np.full(len(key), ids[i]), first + (tags[i] << PLACE_BITS), count))
                     size += len(key)
             if size > HELD_SEGMENTS:
-                yield from send()
+                yield from _send(held, bucket_bits)
                 held, size = [], 0
         if held:
-            yield from send()
-
-    def settle(bucket: list[dict]):
-        key, content, doc, place, windows = (np.concatenate([np.frombuffer(r[k], np.uint64 if k in ("key", "content")
-                                                                           else np.int64) for r in bucket]) for k in ARRAYS)
-        # Most hashes occur once, in one place, and are done with.
-        order = np.argsort(key)
-        alike = key[order][1:] == key[order][:-1]
-        shared = np.r_[False, alike][: len(order)] | np.r_[alike, False][: len(order)]
-        shared |= windows[order] >= TWICE
-        use = order[shared]
-        key, content, doc, place, windows = (x[use] for x in (key, content, doc, place, windows))
-        order, same = repeated(key, content, doc, place)
-        yield _spans(COPY, *(x[order[same]] for x in (doc, place, windows)))
-        order = order[~same]
-        alike = key[order][1:] == key[order][:-1]
-        shared = np.r_[False, alike][: len(order)] | np.r_[alike, False][: len(order)]
-        shared |= windows[order] >= TWICE
-        order = order[shared]
-        yield _spans(OPEN, *(x[order] for x in (doc, place, windows, key)))
+            yield from _send(held, bucket_bits)
 
-    def sort_out(batches):
-        held: list[dict] = []
-        for batch in batches:
-            for r in batch.to_pylist():
-                if r["settled"]:
-                    yield _spans(COPY, *(np.frombuffer(r[k], np.int64) for k in ("doc", "place", "windows")))
-                    continue
-                if held and held[-1]["bucket"] != r["bucket"]:
-                    yield from settle(held)
-                    held = []
-                held.append(r)
+    return _sorted_out(docs.mapInArrow(cut, DEALT))
+
+
+def window_digests(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit digests of every window of `length` bytes."""
+    n = len(data) - length + 1
+    value = data.astype(np.uint64)
+    found = []
+    for x in (value + np.uint64(1), mix(value + np.uint64(1))):
+        sums = np.r_[np.uint64(0), np.cumsum(x * _power("up", FACTOR, len(data)))]
+        found.append(mix((sums[length:] - sums[:n]) * _power("down", INVERSE, len(data))[:n]))
+    return found[0], found[1]
+
+
+def _crowded(texts: DataFrame, length: int, bucket_bits: int) -> DataFrame:
+    """Earlier windows among segments whose hash is too common to index them together.
+
+    A boilerplate line has another neighbour in every document, and all those
+    edges share a hash. Their windows are dealt one by one, by their digests.
+    """
+    def cut(batches):
+        held: list[tuple] = []
+        size = 0
+        for batch in slices(batches, "text", PIECE):
+            data, offsets = text_buffer(batch.column("text"))
+            for doc, place, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("place").to_pylist(),
+                                        offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                key, content = window_digests(data[a:b], length)
+                held.append((key, content, np.full(len(key), doc), place + np.arange(len(key)),
+                             np.ones(len(key), np.int64)))
+                size += len(key)
+            if size > HELD_SEGMENTS:
+                yield from _send(held, bucket_bits)
+                held, size = [], 0
         if held:
-            yield from settle(held)
+            yield from _send(held, bucket_bits)
 
-    dealt = docs.mapInArrow(cut, "bucket long, settled int, " + ", ".join(f"{k} binary" for k in ARRAYS))
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort_out, SPAN)
+    return _sorted_out(texts.mapInArrow(cut, DEALT)).filter(F.col("kind") == COPY)
 
 
-def _indexed(docs: DataFrame, open_segments: DataFrame, length: int) -> DataFrame:
-    """Fetch the texts of open segments and find their earlier windows with run-length indexes."""
-    wanted = open_segments.groupBy("doc_id", F.shiftrightunsigned("place", PLACE_BITS).alias("tag")).agg(
+def _open_texts(docs: DataFrame, open_segments: DataFrame, length: int) -> DataFrame:
+    """Texts of the open segments, and whether their hash is crowded."""
+    crowds = (open_segments.groupBy("key").agg(F.sum(F.col("windows") + length - 1).alias("bytes"))
+              .filter(F.col("bytes") > CROWD_BYTES).select("key", F.lit(True).alias("crowded")))
+    marked = open_segments.join(crowds, "key", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    wanted = marked.groupBy("doc_id", F.shiftrightunsigned("place", PLACE_BITS).alias("tag")).agg(
         F.collect_list("place").alias("places"), F.collect_list("windows").alias("windows"),
-        F.collect_list("key").alias("keys"))
+        F.collect_list("key").alias("keys"), F.collect_list("crowded").alias("crowded"))
 
     def fetch(batches):
         for batch in slices(batches, "text"):
             data, offsets = text_buffer(batch.column("text"))
-            places, windows, keys = (batch.column(k) for k in ("places", "windows", "keys"))
+            places, windows, keys, crowded = (batch.column(k) for k in ("places", "windows", "keys", "crowded"))
             counts = np.asarray(places.value_lengths())
             places, windows, keys = (np.asarray(x.flatten()) for x in (places, windows, keys))
             begin = np.repeat(offsets[:-1], counts) + (places & PLACE_MASK)
@@ -321,9 +376,15 @@ def _indexed(docs: DataFrame, open_segments: DataFrame, length: int) -> DataFram
             bounds = np.r_[0, np.cumsum(size)].astype(np.int32)
             text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.repeat(np.asarray(batch.column("doc_id")), counts)), pa.array(places), text],
-                names=["key", "doc_id", "place", "text"])
+                [pa.array(keys), pa.array(np.repeat(np.asarray(batch.column("doc_id")), counts)), pa.array(places),
+                 crowded.flatten(), text], names=["key", "doc_id", "place", "crowded", "text"])
+
+    texts = docs.join(wanted, ["doc_id", "tag"]).select("doc_id", "text", "places", "windows", "keys", "crowded")
+    return texts.mapInArrow(fetch, "key long, doc_id long, place long, crowded boolean, text binary")
 
+
+def _indexed(texts: DataFrame, length: int) -> DataFrame:
+    """Earlier windows of segments, found with run-length indexes of those that share a hash."""
     def search(batches):
         held: list[pa.RecordBatch] = []
         size = 0
@@ -342,7 +403,7 @@ def _indexed(docs: DataFrame, open_segments: DataFrame, length: int) -> DataFram
             if spans:
                 yield _spans(COPY, *(np.concatenate(x) for x in zip(*spans, strict=True)))
 
-        for batch in batches:
+        for batch in slices(batches, "text", INDEX_BYTES):
             held.append(batch)
             size += batch.column("text").nbytes
             if size >= INDEX_BYTES:
@@ -356,9 +417,8 @@ def _indexed(docs: DataFrame, open_segments: DataFrame, length: int) -> DataFram
         if held:
             yield from run(pa.Table.from_batches(held))
 
-    texts = docs.join(wanted, ["doc_id", "tag"]).select("doc_id", "text", "places", "windows", "keys")
-    return (texts.mapInArrow(fetch, "key long, doc_id long, place long, text binary")
-            .repartition("key").sortWithinPartitions("key").mapInArrow(search, SPAN))
+    return (texts.select("key", "doc_id", "place", "text").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(search, SPAN))
 
 
 RESULTS = ("n_bytes", "n_removed", "removed", "kept")
@@ -389,7 +449,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     total = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     bits = max(4, int(total // BUCKET_TEXT).bit_length())
     found = staged(segment_copies(source, length, bits), "segments")
-    spans = found.filter(F.col("kind") == COPY).union(_indexed(source, found.filter(F.col("kind") == OPEN), length))
+    texts = staged(_open_texts(source, found.filter(F.col("kind") == OPEN), length), "open-segments")
+    spans = (found.filter(F.col("kind") == COPY)
+             .union(_indexed(texts.filter(~F.col("crowded")), length))
+             .union(_crowded(texts.filter("crowded"), length, bits)))
     by_doc = spans.groupBy("doc_id", F.shiftrightunsigned("place", PLACE_BITS).alias("tag")).agg(
         F.collect_list("place").alias("places"), F.collect_list("windows").alias("windows"))
 

@@ -33,7 +33,7 @@ ERRORS = 2.0
 DRIFT = 0.1
 # Passages that a clean document of the same length has less often than this are reported.
 EXPECTED_BY_CHANCE = 0.05
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 100_000
 BIN = 0.25
 EDGE = ".,;:!?\"'()[]{}<>-_*`…«»“”‘’¿¡\\/|"
 
