@@ -109,8 +109,15 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def repeated(key: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order segments by hash, content and place; say which are copies of the one before."""
+    """Order segments by hash, content and place; say which are copies of the one before.
+
+    A segment that is listed twice, as part of a repeated row, counts once.
+    """
     order = np.lexsort((place & PLACE_MASK, doc, content, key))
+    twice = np.ones(max(len(order) - 1, 0), bool)
+    for x in (key, content, doc, place):
+        twice &= x[order][1:] == x[order][:-1]
+    order = order[~np.r_[False, twice][: len(order)]]
     same = np.r_[False, (key[order][1:] == key[order][:-1]) & (content[order][1:] == content[order][:-1])]
     return order, same[: len(order)]
 
@@ -392,6 +399,9 @@ def _indexed(texts: DataFrame, length: int) -> DataFrame:
         def run(rows: pa.Table):
             doc, place = np.asarray(rows.column("doc_id")), np.asarray(rows.column("place"))
             order = np.lexsort((place & PLACE_MASK, doc))
+            # A repeated row brings its segments again.
+            again = (doc[order][1:] == doc[order][:-1]) & (place[order][1:] == place[order][:-1])
+            order = order[~np.r_[False, again]]
             texts = rows.column("text").to_pylist()
             found = earlier_windows([texts[i] for i in order.tolist()], length)
             spans = []
@@ -436,7 +446,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Null and empty texts stay empty. A null doc_id comes before all others. Rows
     that repeat a doc_id count as the same document, so only their earlier
-    places count; equal rows are treated alike.
+    places count; equal rows are treated alike, as one.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
