@@ -497,10 +497,8 @@ def advance_watermark(spark: SparkSession, folder: str, chunk_days: int = 0) ->
 def run_log(spark: SparkSession, folder: str, run_id: int | None = None, source_path: str | None = None) -> DataFrame:
     wh = _load_warehouse(spark, folder, "run-log")
     r = load.incremental_load(spark, raw_sources(spark, folder), wh, 0, source_path=source_path or folder,
-                              clean=clean(spark, folder))
+                              clean=clean(spark, folder), run_id=run_id)
     view = load.run_log_view(wh).where(F.col("run_id") == F.lit(r.run_id))
-    if run_id is not None:
-        view = view.withColumn("run_id", F.lit(int(run_id)).cast("long"))
     return view.select(
         "run_id", "started_at", "finished_at", "status", "source_path", "source_rows", "clean_rows",
         "candidate_fact_rows", "inserted_fact_rows", "rejected_rows", "last_source_date", "error_message",

@@ -14,10 +14,10 @@ PRICE_TYPE = T.DecimalType(18, 4)
 
 # Invoice time formats written by the exports: ISO "yyyy-MM-dd HH:mm:ss" and
 # the spreadsheet-style "M/d/yyyy H:mm".
-_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # Whole-number text, optionally followed by a point and zeros only ("12.0").
-_WHOLE = r"^([+-]?\d+)(\.0+)?$"
+_WHOLE = r"^([+-]?\d+)(\.0+)?\z"
 
 
 def _int(c: Column) -> Column:

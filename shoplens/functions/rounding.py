@@ -20,6 +20,11 @@ def half_up(c: Column, places: int, precision: int) -> Column:
     return F.round(c, places).cast(f"decimal({precision},{places})")
 
 
+def half_up_if_fits(c: Column, places: int, precision: int) -> Column:
+    """As half_up, but null for a value that the type cannot hold."""
+    return F.round(c, places).try_cast(f"decimal({precision},{places})")
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, 0 when the denominator is 0 or null."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

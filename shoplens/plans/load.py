@@ -181,15 +181,16 @@ def append_facts(wh: Warehouse, new_facts: DataFrame) -> int:
 def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse, chunk_days: int = 0,
                      source_path: str = "", clean: DataFrame | None = None,
                      raw_rows: int | None = None, bounds=None, checks: list | None = None,
-                     dimensions_current: bool = False) -> LoadResult:
+                     dimensions_current: bool = False, run_id: int | None = None) -> LoadResult:
     """Load the next chunk of clean lines after the watermark into the warehouse.
 
     `clean`, `raw_rows`, `bounds` and `checks` let a caller that runs several
     loads over the same input (a staged backfill) clean and check it once;
     `dimensions_current` says the dimensions were already merged from this
-    same input, so merging again would change nothing.
+    same input, so merging again would change nothing. Log and checks are stored
+    under `run_id`, by default the next free one.
     """
-    run_id = next_run_id(wh)
+    run_id = next_run_id(wh) if run_id is None else int(run_id)
     started = now()
     log_run(wh, run_id, started, RUNNING, source_path)
     result = LoadResult(run_id, RUNNING, Chunk(None, None, 0))
@@ -220,7 +221,7 @@ def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse
             result.status = SUCCESS
     except Exception as exc:
         result.status = FAILED
-        result.error_message = f"{type(exc).__name__}: {exc}"[:2000]
+        result.error_message = f"{type(exc).__name__}: {exc}"
         raise
     finally:
         log_run(

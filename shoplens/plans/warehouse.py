@@ -32,6 +32,20 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def has_files(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+    def write_record(self, path: str, text: str) -> None:
+        """Write one small file; it appears under its name only when it is whole."""
+        fs, target = self._fs(path)
+        _, part = self._fs(f"{path.rpartition('/')[0]}/.{path.rpartition('/')[2]}.part")
+        out = fs.create(part, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if not fs.rename(part, target):
+            raise OSError(f"cannot write {path}")
+
     def _versions(self, table: str) -> list[int]:
         fs, p = self._fs(f"{self.root}/{table}")
         if not fs.exists(p):
