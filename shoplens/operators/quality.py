@@ -20,26 +20,30 @@ CHECKS = [
 REQUIRED_FACT_FIELDS = ["invoice_no", "stock_code", "invoice_date", "price", "quantity"]
 
 
-def check_measures(clean: DataFrame, raw_rows: int) -> DataFrame:
-    """One row with the five observed values."""
+def check_measures(clean: DataFrame, raw_rows: int, names: list[str] | None = None) -> DataFrame:
+    """One row with the observed values of the named checks, by default all five.
+
+    Only unique_source_row_keys needs a shuffle by row key.
+    """
     nulls = sum((F.count_if(F.col(c).isNull()) for c in REQUIRED_FACT_FIELDS), F.lit(0))
     n = F.count(F.lit(1))
-    return clean.agg(
-        n.alias("clean_rows_available"),
-        (n - F.count_distinct("source_row_key")).alias("unique_source_row_keys"),
-        nulls.alias("required_fact_values_present"),
-        (F.lit(int(raw_rows)) - n).alias("rejected_source_rows"),
-        F.count_if((F.col("quantity") < 0) & ~F.col("is_return")).alias("negative_quantities_marked_as_returns"),
-    )
-
-
-def quality_checks(clean: DataFrame, raw_rows: int) -> DataFrame:
-    """The five checks as rows: check_name, status, observed_value, details."""
-    m = check_measures(clean, raw_rows)
+    measures = {
+        "clean_rows_available": n,
+        "unique_source_row_keys": n - F.count_distinct("source_row_key"),
+        "required_fact_values_present": nulls,
+        "rejected_source_rows": F.lit(int(raw_rows)) - n,
+        "negative_quantities_marked_as_returns": F.count_if((F.col("quantity") < 0) & ~F.col("is_return")),
+    }
+    return clean.agg(*(c.alias(name) for name, c in measures.items() if names is None or name in names))
+
+
+def quality_checks(clean: DataFrame, raw_rows: int, names: list[str] | None = None) -> DataFrame:
+    """The checks as rows: check_name, status, observed_value, details."""
+    m = check_measures(clean, raw_rows, names)
     rows = F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("observed_value"),
                  F.lit(details).alias("details"))
-        for name, details in CHECKS
+        for name, details in CHECKS if names is None or name in names
     ])
     out = m.select(F.posexplode(rows).alias("pos", "r")).select("pos", "r.*")
     v = F.col("observed_value")
@@ -53,4 +57,4 @@ def quality_checks(clean: DataFrame, raw_rows: int) -> DataFrame:
 
 
 def single_check(clean: DataFrame, raw_rows: int, name: str) -> DataFrame:
-    return quality_checks(clean, raw_rows).where(F.col("check_name") == name)
+    return quality_checks(clean, raw_rows, [name])

@@ -74,3 +74,10 @@ def test_parsers_match_python(spark, rows):
     assert [(r.q, r.t, r.c) for r in out] == [
         (expected_quantity(q), expected_timestamp(t), expected_customer(c)) for q, t, c in rows
     ]
+
+
+def test_malformed_times_and_quantities_are_null(spark):
+    # Made-up malformed cells: a sixtieth second and trailing line breaks.
+    rows = spark.createDataFrame([("2023-01-01 10:00:60", "12\n"), ("2023-01-01 10:00:59\n", "12.0\n")], "t string, q string")
+    found = rows.select(parse_timestamp(F.col("t"), T.StringType()), parse_quantity(F.col("q"), T.StringType())).collect()
+    assert [tuple(r) for r in found] == [(None, None), (None, None)]
