@@ -18,6 +18,7 @@ import json
 import os
 import re
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from shoplens.llm.common import ranges, slices, texts, with_results
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words remembered by a worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -110,11 +111,22 @@ class BytePairCodec:
 
     def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in one flat array, and the number per piece."""
-        words = [self.words.findall(x) for x in pieces]
-        of_piece = np.repeat(np.arange(len(pieces)), [len(x) for x in words])
-        raw = [w.encode("utf-8", "surrogatepass") for x in words for w in x]
-        if not raw:
-            return np.zeros(0, np.int32), np.zeros(len(pieces), np.int64)
+        found = [self.words.findall(x) for x in pieces]
+        per_piece = np.fromiter(map(len, found), np.int64, len(found))
+        words = list(chain.from_iterable(found))
+        if not words:
+            return np.zeros(0, np.int32), per_piece
+        # A word that stands beside different marks is merged once.
+        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        ids, counts = self.merge_words(list(number))
+        which = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        total = np.r_[0, np.cumsum(counts[which])]
+        ends = np.r_[0, np.cumsum(per_piece)]
+        return ids[ranges((np.cumsum(counts) - counts)[which], counts[which])], np.diff(total[ends])
+
+    def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in one flat array, and the number per word."""
+        raw = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         data = np.frombuffer(b"".join(raw), np.uint8)
         ends = np.cumsum(lengths) - 1
@@ -153,7 +165,7 @@ class BytePairCodec:
             rank[beside] = self.pair_ranks(symbols[beside], symbols[beside + 1])
         places, ids, owners = (np.concatenate(x) for x in zip(*out, strict=True))
         return (ids[np.argsort(places)].astype(np.int32),
-                np.bincount(of_piece[owners], minlength=len(pieces)))
+                np.bincount(owners, minlength=len(words)))
 
     def encode(self, documents: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all documents in one flat array, and the number per document."""
