@@ -271,8 +271,9 @@ def seeded_warehouse(spark: SparkSession, folder: str, purpose: str, root: str |
 
 
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
-    """Create an empty warehouse; list its tables with their column counts."""
+    """Create a warehouse whose watermark is the stored one; list its tables with columns and rows."""
     wh = Warehouse(spark, scratch_folder(spark, "warehouse-init")).init(forecast_tables=False)
+    wh.replace("etl_control", _state(spark, folder, tables.LOAD_CONTROL))
     wh.ensure_forecast_tables()
     rows = [(t, len(wh.schema(t).fields), wh.read(t).count()) for t in wh.tables()]
     return spark.createDataFrame(rows, "table_name string, columns int, rows bigint")

@@ -4,9 +4,10 @@ Plan at scale: parsing, filtering and defaults are narrow expressions fused
 into the scan's code-generated stage. Identical lines are collapsed into one
 row with a copy count by an aggregate with map-side combine, so the digest,
 unit cost, revenue and profit are computed once per distinct line. The copies
-are then regenerated with their ordinals. A line repeated very often (a "hot"
-group of copies) is regenerated in fixed-size blocks spread over many tasks,
-so no single task ever has to emit an unbounded number of rows.
+are then regenerated with their ordinals: every line is cut into blocks of a
+few copies, and the blocks are range-partitioned by date before they expand. So
+a line repeated very often spreads over many tasks, and a stored table comes out
+in date order, whose files a date range can skip.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ GUEST = "GUEST"
 UNKNOWN_DESCRIPTION = "UNKNOWN"
 UNSPECIFIED_COUNTRY = "Unspecified"
 
-# Copies of one line regenerated by a single task before the rest is spread
-# over other tasks.
-COPY_BLOCK = 65536
+# Copies in one block. Blocks weigh alike when they are dealt to tasks, so this
+# is also how much heavier than average a task of repeated lines can get.
+COPY_BLOCK = 16
 
 CLEAN_COLUMNS = REQUIRED_COLUMNS + [
     "is_return", "source_row_key", "unit_cost", "revenue", "profit",
@@ -123,30 +124,22 @@ def distinct_lines(kept: DataFrame) -> DataFrame:
     return kept.groupBy(*REQUIRED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def expand_copies(lines: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
-    """Regenerate `copies` rows per distinct line, numbering them 0..copies-1.
+def copy_blocks(lines: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
+    """Cut every distinct line into numbered blocks of at most `block` copies."""
+    last = F.floor((F.col("copies") - 1) / block)
+    return lines.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
 
-    Lines with at most `block` copies expand in place. Larger groups are first
-    cut into blocks, the blocks are hash-partitioned by (digest, block) so a hot
-    line spreads over many tasks, and each block then expands its own range.
-    """
-    small = lines.where(F.col("copies") <= block).withColumn(
-        "ordinal", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))
-    )
-    big = (
-        lines.where(F.col("copies") > block)
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / block))))
-        .repartition("digest", "block")
-        .withColumn(
-            "ordinal",
-            F.explode(F.sequence(
-                F.col("block") * block,
-                F.least(F.col("copies"), (F.col("block") + 1) * block) - 1,
-            )),
-        )
-        .drop("block")
-    )
-    return small.unionByName(big)
+
+def by_date(blocks: DataFrame) -> DataFrame:
+    """Range-partition blocks by date; one busy day, or one line, takes as many tasks as it needs."""
+    return blocks.repartitionByRange(F.to_date("invoice_date"), F.xxhash64(*REQUIRED_COLUMNS), "block")
+
+
+def expand_blocks(blocks: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
+    """Regenerate the copies of every block, numbering those of a line 0..copies-1 in `ordinal`."""
+    first = F.col("block") * block
+    last = F.least(F.col("copies"), first + block) - 1
+    return blocks.withColumn("ordinal", F.explode(F.sequence(first, last))).drop("block")
 
 
 def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
@@ -156,7 +149,7 @@ def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
     One row per kept raw line (identical lines all stay). `source_row_key` is
     the line digest, a dash and the 0-based ordinal among identical lines.
     `cost` (stock_code, unit_cost) defaults to the unit cost computed from these
-    same lines. The distinct lines feed both the cost and the lines themselves;
+    same lines. Rows come range-partitioned by date. The distinct lines feed both the cost and the lines themselves;
     `stage` (for example a reliable checkpoint) materializes them once so the
     raw input is scanned and aggregated only once.
     """
@@ -167,16 +160,21 @@ def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
         lines = stage(lines)
     if cost is None:
         cost = unit_cost_from_lines(lines)
-    return costed_lines(lines, cost)
+    return costed_lines(lines, cost, spread=by_date)
 
 
-def costed_lines(lines: DataFrame, cost: DataFrame) -> DataFrame:
-    """Attach cost, revenue, profit and keys to distinct lines and expand them."""
+def costed_lines(lines: DataFrame, cost: DataFrame,
+                 spread: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Attach cost, revenue, profit and keys to distinct lines and expand them.
+
+    `spread` deals the blocks of copies to tasks; without it they stay where they are.
+    """
     # A null-safe key keeps Catalyst from inferring a not-null filter on one
     # side only, so both uses of `lines` plan identically and share one shuffle.
     c = cost.select(F.col("stock_code").alias("_cost_code"), "unit_cost")
+    blocks = copy_blocks(lines.join(c, lines["stock_code"].eqNullSafe(c["_cost_code"]), "left").drop("_cost_code"))
     costed = (
-        lines.join(c, lines["stock_code"].eqNullSafe(c["_cost_code"]), "left").drop("_cost_code")
+        (blocks if spread is None else spread(blocks))
         .withColumn("is_return", flag_returns())
         .withColumn("digest", line_digest())
         .withColumn("revenue", half_even(F.col("price") * F.col("quantity"), 2, 12))
@@ -185,7 +183,7 @@ def costed_lines(lines: DataFrame, cost: DataFrame) -> DataFrame:
             half_even(F.col("revenue") - F.col("unit_cost") * F.col("quantity"), 2, 12),
         )
     )
-    expanded = expand_copies(costed)
+    expanded = expand_blocks(costed)
     return expanded.select(
         *REQUIRED_COLUMNS,
         "is_return",
@@ -196,8 +194,8 @@ def costed_lines(lines: DataFrame, cost: DataFrame) -> DataFrame:
 
 def keyed_lines(frames: list[DataFrame]) -> DataFrame:
     """Clean lines with their source_row_key, before any cost is attached."""
-    lines = distinct_lines(kept_lines(frames)).withColumn("digest", line_digest())
-    expanded = expand_copies(lines)
+    blocks = by_date(copy_blocks(distinct_lines(kept_lines(frames))))
+    expanded = expand_blocks(blocks.withColumn("digest", line_digest()))
     return expanded.select(
         *REQUIRED_COLUMNS,
         F.concat(F.col("digest"), F.lit("-"), F.col("ordinal").cast("string")).alias("source_row_key"),

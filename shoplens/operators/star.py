@@ -101,18 +101,28 @@ def fact_sales(clean: DataFrame, locations: DataFrame | None = None) -> DataFram
     return sales_facts(facts).select(*FACT_COLUMNS)
 
 
-def sales_facts(clean: DataFrame) -> DataFrame:
-    """Fact columns that do not need a dimension lookup.
+def with_dates(clean: DataFrame) -> DataFrame:
+    """Clean lines with date_id and year.
 
-    A materialized clean table already carries date_id and its year partition
-    column; they are kept as stored so that year filters prune partitions.
+    A stored clean table already carries date_id and its year partition
+    column; they are kept as stored so that date filters reach the scan.
     """
     out = clean
     if "date_id" not in out.columns:
         out = out.withColumn("date_id", F.to_date("invoice_date"))
     if "year" not in out.columns:
         out = out.withColumn("year", F.year("date_id"))
-    return out.withColumn("unit_price", half_up(F.col("price"), 2, 10))
+    return out
+
+
+def sales_facts(clean: DataFrame) -> DataFrame:
+    """Fact columns that do not need a dimension lookup."""
+    return with_dates(clean).withColumn("unit_price", half_up(F.col("price"), 2, 10))
+
+
+def in_date_order(df: DataFrame) -> DataFrame:
+    """Sort each task's rows by year and date, so that a file written from them can be read in part."""
+    return df.sortWithinPartitions("year", "date_id")
 
 
 def period_filter(facts: DataFrame, year: int | None) -> DataFrame:

@@ -61,16 +61,16 @@ def raw_row_count(frames: list[DataFrame]) -> int:
 
 
 def materialized_clean(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
-    """Clean lines, written once to the shared checkpoint folder and read back."""
+    """Clean lines, written once in date order to the shared checkpoint folder and read back."""
     from shoplens.plans.snapshot import checkpointed
 
     checkpoint_root(spark)
     clean = cleaning.clean_lines(frames, stage=lambda d: checkpointed(d, "distinct-lines"))
-    return checkpointed(clean.withColumn("date_id", F.to_date("invoice_date")), "clean-lines")
+    return checkpointed(star.in_date_order(star.with_dates(clean)), "clean-lines", ["year"])
 
 
 def source_dates(clean: DataFrame):
-    row = clean.agg(F.min(F.to_date("invoice_date")), F.max(F.to_date("invoice_date"))).first()
+    row = star.with_dates(clean).agg(F.min("date_id"), F.max("date_id")).first()
     return row[0], row[1]
 
 
@@ -85,13 +85,14 @@ def next_chunk(clean: DataFrame, watermark: dt.date | None, chunk_days: int = 0,
     end = last
     if chunk_days and chunk_days > 0:
         end = min(last, start + dt.timedelta(days=chunk_days - 1))
-    rows = clean.where(chunk_filter(start, end)).count()
+    rows = dated_between(clean, start, end).count()
     return Chunk(start, end, int(rows))
 
 
-def chunk_filter(start: dt.date, end: dt.date):
-    d = F.to_date("invoice_date")
-    return (d >= F.lit(start)) & (d <= F.lit(end))
+def dated_between(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of the given days; of a stored table only their years and files are read."""
+    return star.with_dates(rows).where(
+        F.col("year").between(start.year, end.year) & F.col("date_id").between(F.lit(start), F.lit(end)))
 
 
 def chunk_frame(spark: SparkSession, chunk: Chunk) -> DataFrame:
@@ -161,18 +162,15 @@ def chunk_facts(wh: Warehouse, clean: DataFrame, chunk: Chunk, loaded_at=None) -
     The stored facts are read only for the chunk's dates, so partition pruning
     limits the anti-join to the years the chunk touches.
     """
-    in_chunk = clean.where(chunk_filter(chunk.start, chunk.end))
+    in_chunk = dated_between(clean, chunk.start, chunk.end)
     facts = star.fact_sales(in_chunk, wh.read("dim_location"))
-    stored = wh.read("fact_sales").where(
-        (F.col("year") >= chunk.start.year) & (F.col("year") <= chunk.end.year)
-        & (F.col("date_id") >= F.lit(chunk.start)) & (F.col("date_id") <= F.lit(chunk.end))
-    )
+    stored = dated_between(wh.read("fact_sales"), chunk.start, chunk.end)
     return merge.fact_append(stored, facts, loaded_at)
 
 
 def append_facts(wh: Warehouse, new_facts: DataFrame) -> int:
     obs = Observation("appended_facts")
-    wh.append("fact_sales", new_facts.observe(obs, F.count(F.lit(1)).alias("n")))
+    wh.append("fact_sales", star.in_date_order(new_facts.observe(obs, F.count(F.lit(1)).alias("n"))))
     return int(obs.get.get("n", 0))
 
 
@@ -242,7 +240,7 @@ def staged_backfill(spark: SparkSession, frames: list[DataFrame], wh: Warehouse,
     still stores the checks against its own run id and logs itself. The first
     run merges the dimensions from all clean lines; later runs would merge the
     same rows again, which changes nothing, so they skip it. The final empty
-    run is logged but not returned.
+    run is logged but not returned. A run that fails is logged and raised.
     """
     if chunk_days <= 0:
         raise ValueError("chunk_days must be positive for a staged backfill")
@@ -255,9 +253,9 @@ def staged_backfill(spark: SparkSession, frames: list[DataFrame], wh: Warehouse,
         r = incremental_load(spark, frames, wh, chunk_days, source_path, clean, raw_rows, bounds,
                              checks=checks, dimensions_current=checks is not None)
         checks = r.checks or None
-        if r.status != SUCCESS or r.chunk.empty:
-            if r.status != SUCCESS:
-                results.append(r)
+        if r.status != SUCCESS:
+            raise RuntimeError(f"load run {r.run_id} failed: {r.error_message}")
+        if r.chunk.empty:
             break
         results.append(r)
     return results

@@ -3,10 +3,10 @@
 Every KPI, forecast and alert query reads the clean lines. Recomputing them
 (parse, collapse copies, exact medians) inside each query would repeat two
 shuffles over the raw data and multiply the plan. Instead they are written
-once as a Parquet table partitioned by year under the shared checkpoint root,
+once as a Parquet table in date order, partitioned by year, under the shared checkpoint root,
 in a folder named by a fingerprint of the input files (path, size, modification
 time) and the library version. Queries then scan only the columns they need,
-and year filters prune whole partitions.
+year filters prune whole partitions and narrower date ranges skip most files.
 
 A fresh table is written to a private folder and renamed into place, so
 readers never see a half-written table and concurrent builders do not clash.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 import shoplens
 from shoplens.config import checkpoint_root, scratch_folder
-from shoplens.operators import cleaning
+from shoplens.operators import cleaning, star
 from shoplens.sources import tables
 
 
@@ -101,7 +101,7 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str,
     return spark.read.parquet(final)
 
 
-def checkpointed(df: DataFrame, purpose: str = "stage") -> DataFrame:
+def checkpointed(df: DataFrame, purpose: str = "stage", partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` once as Parquet in a new folder under the shared checkpoint root
     and read it back, cutting the lineage.
 
@@ -111,7 +111,7 @@ def checkpointed(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -124,11 +124,7 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder),
                                      stage=lambda d: checkpointed(d, "distinct-lines"))
-        return (
-            clean.withColumn("date_id", F.to_date("invoice_date"))
-            .withColumn("year", F.year("date_id"))
-            .withColumn("loaded_at", F.localtimestamp())
-        )
+        return star.in_date_order(star.with_dates(clean).withColumn("loaded_at", F.localtimestamp()))
 
     stored = materialize(spark, build, "clean_lines", fp, partition_by=["year"])
     return stored.select(
@@ -142,8 +138,6 @@ def product_table(spark: SparkSession, folder: str) -> DataFrame:
     Descriptions are needed by several small reports; reading them from a
     stored dimension (one row per product) avoids re-aggregating all history.
     """
-    from shoplens.operators import star
-
     paths = [tables.table_path(folder, tables.INVOICE_LINES), tables.table_path(folder, tables.SHEET_LINES)]
     fp = input_fingerprint(spark, paths)
     return materialize(spark, lambda: star.dim_product(clean_table(spark, folder)), "dim_product", fp)

@@ -152,5 +152,7 @@ def test_hot_line_expands_in_blocks(spark):
     lines = spark.createDataFrame([line], "invoice_no string, stock_code string, description string, "
                                   "copies long, invoice_date string, price string, customer_id string, "
                                   "country string").withColumn("copies", F.lit(10)).withColumn("digest", F.lit("d"))
-    out = cleaning.expand_copies(lines, block=3)
+    blocks = cleaning.by_date(cleaning.copy_blocks(lines.withColumn("quantity", F.lit(1)), block=3))
+    assert blocks.count() == 4
+    out = cleaning.expand_blocks(blocks, block=3)
     assert sorted(r.ordinal for r in out.collect()) == list(range(10))
