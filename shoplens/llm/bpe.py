@@ -30,7 +30,7 @@ from shoplens.llm.common import ranges, slices, texts, with_results
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words remembered by a worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 NO_RANK = np.iinfo(np.int64).max
 
 

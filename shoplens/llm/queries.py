@@ -6,11 +6,16 @@ table, with digests in place of long texts and id lists.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import scratch_folder
-from shoplens.llm import archives, bpe, decontamination, language, repeats, simhash, token_files, toxicity, vectors
+from shoplens.llm import (
+    alignment, archives, bpe, decontamination, filter_audit, language, license_scan, repeats, simhash, token_files, toxicity,
+    vectors,
+)
 from shoplens.llm.common import read_table
 
 SHINGLE_WORDS = 4
@@ -93,3 +98,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", (F.size("removed") / 2).cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from the documents of each language, in every order."""
+    counts = filter_audit.failure_counts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.filter_report(counts)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document, and where licence phrases stand in it."""
+    found = license_scan.scan(read_table(spark, folder, "documents"))
+    phrases = F.filter("found", lambda x: x["phrase"])
+    starts = F.flatten(F.transform(phrases, lambda x: x["starts"]))
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["containment"])), F.lit(0.0)).alias("score"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two tokenizers in every document; sizes, a digest of the groups, and corpus-wide link counts."""
+    tokenizer, model = (os.path.join(os.environ["TOKENIZER_DIR"], name)
+                        for name in (alignment.BYTE_TOKENIZER, alignment.PIECE_MODEL))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, tokenizer, model).drop("text").withColumn(
+        "groups", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
+    return alignment.count_links(aligned, model).withColumnRenamed("groups", "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

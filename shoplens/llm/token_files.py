@@ -25,10 +25,12 @@ FALSE_POSITIVES = 0.01
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_OF_DOCUMENT,
                       files: int | None = None) -> None:
-    """Encode every whole text, append `end_id` and write (doc_id, n_tokens, ids) to a new folder.
+    """Encode every whole text, append `end_id` and write (doc_id, place, n_tokens, ids) to a new folder.
 
-    A null or empty text gives a document of the end id alone. Rows with a null
-    `doc_id` come first; repeated rows are all written. Other columns are left out.
+    `place` ascends in the order of the files and of the rows in them. A null or
+    empty text gives a document of the end id alone. Rows with a null `doc_id` come
+    first; rows that share a `doc_id` are ordered by their texts, and repeated rows
+    are all written. Other columns are left out.
     """
     spark = docs.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
               .repartitionByRange(files, F.col("doc_id").asc_nulls_first())
               .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text"))
     encoded = bpe.encode(placed, tokenizer)
-    (encoded.select("doc_id", (F.size("ids") + 1).alias("n_tokens"),
+    (encoded.select("doc_id", F.monotonically_increasing_id().alias("place"), (F.size("ids") + 1).alias("n_tokens"),
                     F.concat("ids", F.array(F.lit(end_id))).alias("ids"))
      .write.option("orc.bloom.filter.columns", "doc_id")
      .option("orc.bloom.filter.fpp", str(FALSE_POSITIVES))
@@ -44,42 +46,36 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents (doc_id, n_tokens, ids) of a folder; a filter on `doc_id` skips stripes."""
+    """The documents (doc_id, place, n_tokens, ids) of a folder; a filter on `doc_id` skips stripes."""
     return spark.read.orc(path)
 
 
-CHECKSUM = T.StructType([
-    T.StructField("doc_id", T.LongType()), T.StructField("n_tokens", T.LongType()),
-    T.StructField("ids_crc32", T.LongType()), T.StructField("file", T.StringType())])
-
-
 def token_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Where each stored document starts in the sequence of all ids, with its length and CRC-32.
 
-    Lengths are summed within each file; the totals of the files before it, one
-    row per file, complete the start.
+    Lengths are summed within each file in the stored order; the totals of the files
+    before it, one row per file, complete the start. Ids are read once, for the checksums.
     """
+    stored = read_token_files(spark, path).withColumn("file", F.col("_metadata.file_name"))
+    described = stored.select("doc_id", "place", "file", "ids")
+    schema = T.StructType([*described.schema.fields[:3], T.StructField("n_tokens", T.LongType()),
+                           T.StructField("ids_crc32", T.LongType())])
+
     def checksums(batches):
         for batch in batches:
             lists = batch.column("ids")
             counts = np.asarray(lists.value_lengths())
-            data = np.asarray(lists.flatten()).astype("<u4").tobytes()
+            view = memoryview(np.asarray(lists.flatten()).astype("<u4", copy=False).tobytes())
             ends = (np.cumsum(counts) * 4).tolist()
-            view = memoryview(data)
             crc = [zlib.crc32(view[e - 4 * n: e]) for e, n in zip(ends, counts.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(crc, pa.int64()),
-                 batch.column("file")], names=CHECKSUM.names)
-
-    stored = (read_token_files(spark, path)
-              .select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
-              .mapInArrow(checksums, CHECKSUM))
-    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("n"),
-                                       F.min(F.struct("doc_id", "file")).alias("first"))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64()), pa.array(crc, pa.int64())],
+                                             names=schema.names)
+
+    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("place").alias("first"))
     before = files.select("file", F.coalesce(F.sum("n").over(
         Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    within = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
-    return (stored.withColumn("end", F.sum("n_tokens").over(within))
+    within = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    return (described.mapInArrow(checksums, schema).withColumn("end", F.sum("n_tokens").over(within))
             .join(F.broadcast(before), "file")
             .select("doc_id", (F.col("before") + F.col("end") - F.col("n_tokens")).alias("start"),
                     "n_tokens", "ids_crc32"))
