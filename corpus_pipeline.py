@@ -27,12 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group with linked SimHash fingerprints, that with the smallest id."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    # A number stands for a null id, so that one dealing of the documents serves join and grouping.
-    key = F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("key")
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    return docs.select(key, F.struct("*").alias("row")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    """Keep one document of each group with linked SimHash fingerprints, that with the smallest id.
+
+    A document is known by its id and text together, so documents that share an
+    id, or have none, are told apart; those without an id give way to numbered ones.
+    """
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
+    # Rows that are equal in both are copies.
+    return (docs.select(key.alias("key"), F.struct("*").alias("row")).join(kept, "key", "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,10 +56,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold a benchmark passage."""
-    leaks = decontamination.leaks(docs, read_table(spark, folder, "benchmark")).select(
-        F.col("doc_id").alias("leaking_id"))
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaking_id), "left_anti")
+    """Leave out documents that hold a benchmark passage, known by their text."""
+    text = F.xxhash64("text").alias("text_hash")
+    leaks = decontamination.leaks(docs.select(text.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    rows = docs.select(text, F.struct("*").alias("row"))
+    return rows.join(leaks.select(F.col("doc_id").alias("text_hash")), "text_hash", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
