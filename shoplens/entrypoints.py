@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import scratch_folder
-from shoplens.operators import alerts, audit, cleaning, costing, forecast, forecast_views, kpis, quality, star
+from shoplens.operators import (
+    alerts, audit, cleaning, costing, demand_model, forecast, forecast_views, kpis, quality, reconcile, star,
+)
 from shoplens.plans import alert_job, dashboard, forecast_job, load, snapshot
 from shoplens.plans.warehouse import Warehouse
 from shoplens.sources import headers, tables
@@ -240,6 +242,18 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(forecast_stats(spark, folder))
 
 
+def demand_examples(spark: SparkSession, folder: str, test_weeks: int = demand_model.TEST_WEEKS) -> DataFrame:
+    """Weeks with their history, stored because training reads them once a round."""
+    dense = forecast.weekly_dense_series(_weekly(spark, folder))
+    return snapshot.checkpointed(demand_model.demand_examples(dense, test_weeks), "demand-examples")
+
+
+def trained_demand_model(spark: SparkSession, folder: str, test_weeks: int = demand_model.TEST_WEEKS) -> DataFrame:
+    """Train a demand model on all but the last weeks and forecast those, beside the current baseline."""
+    examples = demand_examples(spark, folder, test_weeks)
+    return demand_model.tested_forecasts(examples, demand_model.train_demand_model(examples))
+
+
 # ---------------------------------------------------------------- state tables and warehouse
 
 def _state(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -461,6 +475,11 @@ def source_profile(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that both raw feeds deliver, per day, and the revenue that loading both counts twice."""
+    return reconcile.source_overlap(tables.read_invoice_lines(spark, folder), tables.read_sheet_lines(spark, folder))
+
+
 def warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.warehouse_profile(facts(spark, folder))
 

@@ -168,6 +168,7 @@ def costed_lines(lines: DataFrame, cost: DataFrame,
     """Attach cost, revenue, profit and keys to distinct lines and expand them.
 
     `spread` deals the blocks of copies to tasks; without it they stay where they are.
+    Where lines have a column `first_ordinal`, their copies are numbered from there on.
     """
     # A null-safe key keeps Catalyst from inferring a not-null filter on one
     # side only, so both uses of `lines` plan identically and share one shuffle.
@@ -184,6 +185,8 @@ def costed_lines(lines: DataFrame, cost: DataFrame,
         )
     )
     expanded = expand_blocks(costed)
+    if "first_ordinal" in lines.columns:
+        expanded = expanded.withColumn("ordinal", F.col("ordinal") + F.col("first_ordinal"))
     return expanded.select(
         *REQUIRED_COLUMNS,
         "is_return",
