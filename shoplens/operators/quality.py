@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators import cleaning
+
 # Check names and their fixed detail texts, in report order.
 CHECKS = [
     ("clean_rows_available", "Cleaned rows available for loading."),
@@ -37,9 +39,30 @@ def check_measures(clean: DataFrame, raw_rows: int, names: list[str] | None = No
     return clean.agg(*(c.alias(name) for name, c in measures.items() if names is None or name in names))
 
 
+def line_measures(lines: DataFrame, raw_rows: int) -> DataFrame:
+    """The five observed values, as in `check_measures`, from distinct lines with their `copies`.
+
+    Copies are numbered, so only different lines with one digest could share a key.
+    """
+    copies = F.col("copies")
+    nulls = sum((F.when(F.col(c).isNull(), copies).otherwise(0) for c in REQUIRED_FACT_FIELDS), F.lit(0))
+    n = F.coalesce(F.sum(copies), F.lit(0))
+    unmarked = F.when((F.col("quantity") < 0) & ~cleaning.flag_returns(), copies).otherwise(0)
+    return lines.agg(
+        n.alias("clean_rows_available"),
+        (F.count(F.lit(1)) - F.count_distinct(cleaning.line_digest())).alias("unique_source_row_keys"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("required_fact_values_present"),
+        (F.lit(int(raw_rows)) - n).alias("rejected_source_rows"),
+        F.coalesce(F.sum(unmarked), F.lit(0)).alias("negative_quantities_marked_as_returns"))
+
+
 def quality_checks(clean: DataFrame, raw_rows: int, names: list[str] | None = None) -> DataFrame:
     """The checks as rows: check_name, status, observed_value, details."""
-    m = check_measures(clean, raw_rows, names)
+    return rated_checks(check_measures(clean, raw_rows, names), names)
+
+
+def rated_checks(m: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Checks as rows from one row of observed values."""
     rows = F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("observed_value"),
                  F.lit(details).alias("details"))

@@ -139,14 +139,15 @@ def store_checks(wh: Warehouse, clean: DataFrame, raw_rows: int, run_id: int, ch
     return checks
 
 
-def merge_dimensions(wh: Warehouse, clean: DataFrame) -> None:
+def merge_dimensions(wh: Warehouse, clean: DataFrame, products: DataFrame | None = None) -> None:
     """Merge the four dimensions built from every clean line.
 
     Products are upserted (description and unit_cost overwritten, first seen
     date kept) into a new version; customers, dates and locations only gain
-    new keys, appended; stored location ids never change.
+    new keys, appended; stored location ids never change. `products` stands in for
+    the product dimension of `clean`.
     """
-    products = star.dim_product(clean)
+    products = star.dim_product(clean) if products is None else products
     merged = merge.upsert_update(wh.read("dim_product"), products, ["stock_code"], ["description", "unit_cost"])
     wh.replace("dim_product", merged)
     wh.append("dim_customer", merge.upsert_new_rows(wh.read("dim_customer"), star.dim_customer(clean), ["customer_id"]))
@@ -179,14 +180,16 @@ def append_facts(wh: Warehouse, new_facts: DataFrame) -> int:
 def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse, chunk_days: int = 0,
                      source_path: str = "", clean: DataFrame | None = None,
                      raw_rows: int | None = None, bounds=None, checks: list | None = None,
-                     dimensions_current: bool = False, run_id: int | None = None) -> LoadResult:
+                     dimensions_current: bool = False, run_id: int | None = None,
+                     products: DataFrame | None = None) -> LoadResult:
     """Load the next chunk of clean lines after the watermark into the warehouse.
 
     `clean`, `raw_rows`, `bounds` and `checks` let a caller that runs several
     loads over the same input (a staged backfill) clean and check it once;
     `dimensions_current` says the dimensions were already merged from this
     same input, so merging again would change nothing. Log and checks are stored
-    under `run_id`, by default the next free one.
+    under `run_id`, by default the next free one. `products` is the product dimension
+    to merge where `clean` doesn't hold all of its lines.
     """
     run_id = next_run_id(wh) if run_id is None else int(run_id)
     started = now()
@@ -210,7 +213,7 @@ def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse
             result.error_message = "quality checks failed: " + ", ".join(failed)
         else:
             if not dimensions_current:
-                merge_dimensions(wh, clean)
+                merge_dimensions(wh, clean, products)
             chunk = next_chunk(clean, wh.watermark(), chunk_days, bounds)
             result.chunk = chunk
             if not chunk.empty:

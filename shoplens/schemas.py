@@ -42,6 +42,14 @@ FORECAST_SALES = (
     "expected_change_pct decimal(8,2), risk_level string not null, confidence_score decimal(5,4) not null"
 )
 
+# What later loads need to know of all lines delivered so far: per product and price the number of lines, the
+# first line and the earliest date; and per delivery, in a row of its own, the observed values of its checks.
+LINE_HISTORY = (
+    "stock_code string, price decimal(18,4), copies bigint, "
+    "first struct<invoice_date: timestamp_ntz, invoice_no: string, description: string>, seen timestamp_ntz, "
+    "delivery string, measures map<string, bigint>"
+)
+
 CORE_TABLES = {
     "dim_product": DIM_PRODUCT,
     "dim_customer": DIM_CUSTOMER,
@@ -57,7 +65,11 @@ FORECAST_TABLES = {
     "forecast_run": FORECAST_RUN,
     "forecast_sales": FORECAST_SALES,
 }
-ALL_TABLES = {**CORE_TABLES, **FORECAST_TABLES}
+# Created by the jobs that keep them.
+HISTORY_TABLES = {
+    "line_history": LINE_HISTORY,
+}
+ALL_TABLES = {**CORE_TABLES, **FORECAST_TABLES, **HISTORY_TABLES}
 
 # Tables written with a partition column.
 PARTITIONS = {"fact_sales": ["year"]}
