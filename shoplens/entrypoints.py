@@ -175,6 +175,10 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.customer_segments(facts(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.customer_retention(facts(spark, folder))
+
+
 def revenue_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.revenue_per_customer(kpis.kpi_snapshot(facts(spark, folder)))
 
@@ -254,6 +258,10 @@ def trained_demand_model(spark: SparkSession, folder: str, test_weeks: int = dem
     return demand_model.tested_forecasts(examples, demand_model.train_demand_model(examples))
 
 
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_model.model_comparison(forecast.weekly_dense_series(_weekly(spark, folder)))
+
+
 # ---------------------------------------------------------------- state tables and warehouse
 
 def _state(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -330,6 +338,10 @@ def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_views.forecast_vs_actual(_runs(spark, folder), _rows(spark, folder), facts(spark, folder))
 
 
+def forecast_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_views.forecast_scorecard(_runs(spark, folder), _rows(spark, folder), facts(spark, folder))
+
+
 def forecast_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_views.forecast_risk_alerts(_runs(spark, folder), _rows(spark, folder), dim_product(spark, folder))
 

@@ -124,3 +124,22 @@ FROM drops""")
 RECENT_ALERTS_SQL = """
 SELECT alert_id, CAST(triggered_at AS TIMESTAMP) AS triggered_at, stock_code, message
 FROM alert_history ORDER BY triggered_at DESC, alert_id DESC LIMIT 10"""
+
+FORECAST_SCORECARD_SQL = with_clean(""",
+over AS (
+    SELECT * FROM forecast_runs
+    WHERE status = 'completed' AND forecast_week + 7 <= (SELECT date_trunc('week', max(date_id)) FROM facts)
+),
+scored AS (
+    SELECT o.forecast_run_id, r.stock_code, r.forecast_revenue, r.lower_revenue, r.upper_revenue,
+           coalesce((SELECT sum(f.revenue) FROM facts f WHERE f.stock_code = r.stock_code AND NOT f.is_return
+                     AND f.date_id BETWEEN o.forecast_week AND o.forecast_week + 6), 0) AS actual
+    FROM over o JOIN forecast_rows r USING (forecast_run_id)
+)
+SELECT o.forecast_run_id, o.forecast_week, count(s.stock_code) AS products, o.backtest_wape,
+       CAST(sum(abs(actual - forecast_revenue)) AS DOUBLE) * 100 / nullif(CAST(sum(abs(actual)) AS DOUBLE), 0) AS wape,
+       CAST(sum(forecast_revenue - actual) AS DOUBLE) * 100 / nullif(CAST(sum(abs(actual)) AS DOUBLE), 0) AS bias_pct,
+       count(*) FILTER (WHERE actual BETWEEN lower_revenue AND upper_revenue) * 100.0::DOUBLE / nullif(count(s.stock_code), 0)
+           AS coverage_pct
+FROM over o LEFT JOIN scored s USING (forecast_run_id)
+GROUP BY o.forecast_run_id, o.forecast_week, o.backtest_wape""", facts=True)

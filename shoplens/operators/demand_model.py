@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.rounding import half_up
-from shoplens.operators.forecast import MONEY
+from shoplens.operators.forecast import MODEL_NAME, MONEY
 
 TEST_WEEKS = 8
 LOOK_BACK = 8
@@ -115,3 +115,32 @@ def model_decision(tested: DataFrame) -> DataFrame:
 
     return tested.agg(error("baseline_revenue").alias("baseline_error"), error("model_revenue").alias("model_error")).select(
         "*", F.coalesce(F.col("model_error") < F.col("baseline_error"), F.lit(False)).alias("use_model"))
+
+
+SEASON_WEEKS = 52
+
+
+def model_comparison(dense: DataFrame) -> DataFrame:
+    """Backtest the baseline and three simple rivals over every week that has one a year before it.
+
+    One row per model, with the number of forecasts, the weighted absolute error in
+    percent (null without revenue) and whether it beats the baseline. Each product's
+    series is passed once. A calendar of up to 52 weeks gives no rows.
+    """
+    order = Window.partitionBy("stock_code").orderBy("week_index")
+    v = [F.lag("revenue", k).over(order) for k in range(1, 5)]
+    lagged = dense.select("week_index", "n_weeks", "revenue", *(c.alias(f"v{k}") for k, c in enumerate(v, 1)),
+                          F.lag("revenue", SEASON_WEEKS).over(order).alias("season"))
+    made = lagged.filter((F.col("week_index") > SEASON_WEEKS) & (F.expr("v1 + v2 + v3 + v4") > 0))
+    models = {MODEL_NAME: F.expr("(v4 + 2 * v3 + 3 * v2 + 4 * v1) * 0.1"), "four_week_mean": F.expr("(v4 + v3 + v2 + v1) * 0.25"),
+              "last_week": F.col("v1"), "last_year": F.col("season")}
+    sums = made.agg(F.count(F.lit(1)).alias("forecasts"), F.sum(F.abs("revenue")).alias("sold"),
+                    *(F.sum(F.abs(F.col("revenue") - forecast)).alias(name) for name, forecast in models.items()))
+    enough = F.broadcast(dense.agg(F.max("n_weeks").alias("n")).filter(F.col("n") > SEASON_WEEKS))
+
+    def wape(name: str) -> Column:
+        return F.try_divide(F.col(name).cast("double") * 100, F.col("sold").cast("double"))
+
+    rows = F.array(*(F.struct(F.lit(name).alias("model"), "forecasts", wape(name).alias("wape"),
+                              (wape(name) < wape(MODEL_NAME)).alias("beats_baseline")) for name in models))
+    return sums.join(enough).select(F.inline(rows))

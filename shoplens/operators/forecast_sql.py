@@ -123,3 +123,21 @@ FORECAST_RISK_LEVEL_SQL = _with_forecast(
     "SELECT stock_code, CASE WHEN f_n - avg4 <= -0.2 * avg4 AND confidence >= 0.6 "
     "THEN 'high' ELSE 'normal' END AS risk_level FROM stats"
 )
+
+MODEL_COMPARISON_SQL = _with_forecast("""
+SELECT unnest(['recency_weighted_4_week_baseline', 'four_week_mean', 'last_week', 'last_year']) AS model, forecasts,
+       unnest([wa, wb, wc, wd]) AS wape, unnest([wa < wa, wb < wa, wc < wa, wd < wa]) AS beats_baseline
+FROM (
+    SELECT count(*) AS forecasts, 100 * CAST(sum(abs(v - a)) AS DOUBLE) / nullif(CAST(sum(abs(v)) AS DOUBLE), 0) AS wa,
+           100 * CAST(sum(abs(v - b)) AS DOUBLE) / nullif(CAST(sum(abs(v)) AS DOUBLE), 0) AS wb,
+           100 * CAST(sum(abs(v - c)) AS DOUBLE) / nullif(CAST(sum(abs(v)) AS DOUBLE), 0) AS wc,
+           100 * CAST(sum(abs(v - d)) AS DOUBLE) / nullif(CAST(sum(abs(v)) AS DOUBLE), 0) AS wd
+    FROM (
+        SELECT week_index, revenue AS v, (l4 + 2 * l3 + 3 * l2 + 4 * l1) / 10 AS a, (l4 + l3 + l2 + l1) / 4 AS b, l1 AS c, d
+        FROM (SELECT week_index, revenue, lag(revenue, 1) OVER w AS l1, lag(revenue, 2) OVER w AS l2,
+                     lag(revenue, 3) OVER w AS l3, lag(revenue, 4) OVER w AS l4, lag(revenue, 52) OVER w AS d
+              FROM dense WINDOW w AS (PARTITION BY stock_code ORDER BY week_index))
+        WHERE week_index > 52 AND l4 + l3 + l2 + l1 > 0
+    )
+)
+WHERE (SELECT max(n_weeks) FROM dense) > 52""")

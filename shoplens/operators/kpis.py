@@ -9,7 +9,7 @@ merge of k rows per partition, never a global sort or a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.cleaning import GUEST
@@ -248,3 +248,26 @@ def approx_kpi_distincts(facts: DataFrame, lg_config_k: int = 16) -> DataFrame:
         est(F.when(sale, F.col("stock_code"))).alias("approx_skus"),
         est(F.when(_registered(), F.col("customer_id"))).alias("approx_customers"),
     )
+
+
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """Registered customers by the month of their first purchase: buyers and revenue in each month since.
+
+    Sales are summed per customer and month first, so what is left to follow is one
+    row for each month in which a customer bought. Months without buyers get a row
+    too, up to that of the latest sale.
+    """
+    monthly = facts.where(_registered() & _is_sale() & F.col("date_id").isNotNull()).groupBy(
+        "customer_id", F.trunc("date_id", "month").alias("month")).agg(F.sum("revenue").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    number = F.months_between("month", "cohort_month").cast("int")
+    bought = monthly.withColumn("cohort_month", first).groupBy("cohort_month", number.alias("month_number")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    latest = F.broadcast(monthly.agg(F.max("month").alias("latest")))
+    cohorts = bought.where("month_number = 0").select("cohort_month", F.col("active_customers").alias("customers"))
+    grid = cohorts.crossJoin(latest).select("cohort_month", "customers", F.explode(
+        F.sequence(F.lit(0), F.months_between("latest", "cohort_month").cast("int"))).alias("month_number"))
+    active = F.coalesce("active_customers", F.lit(0))
+    return grid.join(bought, ["cohort_month", "month_number"], "left").select(
+        "cohort_month", "month_number", "customers", active.alias("active_customers"),
+        (active / F.col("customers") * 100).alias("retention_pct"), F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))

@@ -97,3 +97,20 @@ WAREHOUSE_PROFILE_SQL = _facts("""
 SELECT CAST(count(*) AS BIGINT) AS fact_rows, min(date_id) AS min_date, max(date_id) AS max_date,
        list(DISTINCT year ORDER BY year) FILTER (WHERE year IS NOT NULL) AS years
 FROM facts""")
+
+CUSTOMER_RETENTION_SQL = with_clean(""",
+monthly AS (
+    SELECT customer_id, date_trunc('month', date_id) AS month, sum(revenue) AS revenue FROM facts
+    WHERE customer_id <> 'GUEST' AND NOT is_return AND date_id IS NOT NULL GROUP BY ALL
+),
+followed AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM monthly),
+grid AS (
+    SELECT cohort, count(DISTINCT customer_id) AS customers,
+           unnest(range(date_diff('month', cohort, (SELECT max(month) FROM monthly)) + 1)) AS n
+    FROM followed GROUP BY cohort
+)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(g.n AS INTEGER) AS month_number, any_value(g.customers) AS customers,
+       count(f.customer_id) AS active_customers, count(f.customer_id) / any_value(g.customers) * 100 AS retention_pct,
+       CAST(coalesce(sum(f.revenue), 0) AS DECIMAL(22,2)) AS revenue
+FROM grid g LEFT JOIN followed f ON f.cohort = g.cohort AND date_diff('month', f.cohort, f.month) = g.n
+GROUP BY g.cohort, g.n""", facts=True)
