@@ -202,7 +202,7 @@ def forecast_stats(spark: SparkSession, folder: str, min_weeks: int = forecast.M
 
 
 def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return _weekly(spark, folder)
+    return forecast.weekly_revenue(*facts_and_products(spark, folder))
 
 
 def weekly_dense_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,8 @@ def year_comparison(facts: DataFrame, year: int | None) -> DataFrame:
     f = facts.where(
         (F.col("date_id") >= F.lit(start).cast("date")) & (F.col("date_id") <= F.lit(end).cast("date"))
     )
+    if "year" in facts.columns:
+        f = f.where(F.col("year").isin(y - 1, y))
     sale = _is_sale()
     yr = F.year("date_id")
 

@@ -24,6 +24,11 @@ def test_year_filter_prunes_partitions(spark, small_dir):
     assert "GreaterThanOrEqual(date_id,2023-01-01)" in plan
 
 
+def test_year_comparison_reads_two_years(spark, small_dir):
+    plan = _plan(entrypoints.year_comparison(spark, small_dir, 2023))
+    assert "PartitionFilters: [" in plan and "year#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(entrypoints.daily_revenue(spark, small_dir, 2022))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
