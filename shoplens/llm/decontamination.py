@@ -195,10 +195,12 @@ def _finder(shared):
     def find(batches):
         index: ItemIndex = shared.value
         table = index.table()
+        # More line breaks than any item has edits, so that no alignment reaches from one document into the next.
+        gap = b"\n" * (int(index.edits.max()) + 1)
         for batch in slices(batches, "text", SLICE):
             folded = [plain(x) for x in texts(batch.column("text"))]
-            ends = np.cumsum([len(x) + 1 for x in folded])
-            data = np.frombuffer(b"\n".join([*folded, b""]), np.uint8)
+            ends = np.cumsum([len(x) + len(gap) for x in folded])
+            data = np.frombuffer(gap.join([*folded, b""]), np.uint8)
             item, diagonal = candidates(index, table, data)
             doc_ids = batch.column("doc_id").to_pylist()
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -207,9 +209,12 @@ def _finder(shared):
                 edits, begin, end = align(index, data, item[part], diagonal[part])
                 good = np.flatnonzero(edits <= index.edits[item[part]])
                 for i in good.tolist():
-                    doc = int(np.searchsorted(ends, begin[i], "right"))
+                    # Its first or last letters may stand for line breaks, its middle does not.
+                    doc = int(np.searchsorted(ends, (begin[i] + end[i]) // 2, "right"))
+                    last = int(ends[doc]) - len(gap)
                     key = (doc, int(item[part][i]))
-                    best[key] = min(best.get(key, (1 << 30, 0, 0)), (int(edits[i]), int(begin[i]), int(end[i])))
+                    best[key] = min(best.get(key, (1 << 30, 0, 0)),
+                                    (int(edits[i]), max(int(begin[i]), last - len(folded[doc])), min(int(end[i]), last)))
             rows = [{"doc_id": doc_ids[d], "item_id": int(index.ids[k]), "edits": e,
                      "item_chars": int(index.lengths[k]),
                      "passage": data[a:b].tobytes().decode("utf-8", "replace")}

@@ -160,6 +160,44 @@ def test_leaks_are_found_within_the_edit_budget(spark, docs, empty):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(item, text):
+    """Edits between an item and the part of a text that is closest to it."""
+    above = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        row = [i]
+        for b, corner, up in zip(text, above, above[1:], strict=False):
+            row.append(min(corner + (a != b), up + 1, row[-1] + 1))
+        above = row
+    return min(above)
+
+
+@pytest.mark.parametrize("size", [decontamination.SLICE, 1])
+def test_leaks_equal_plain_edit_distance(spark, monkeypatch, size):
+    monkeypatch.setattr(decontamination, "SLICE", size)
+    rnd = random.Random(12)
+    items = [words(rnd, 12) for _ in range(4)]
+    rows = []
+    for item in items:
+        half = len(item) // 2
+        # Made-up documents: one holds the first half and the next the second, then copies with more and more edits.
+        rows += [f"{words(rnd, 5)} {item[:half]}", f"{item[half:]} {words(rnd, 5)}", item, item[1:], f"x{item[1:]}", f"{item[:-1]}x"]
+        for edits in range(2, 11, 2):
+            letters = list(item)
+            for i in rnd.sample(range(len(item)), edits):
+                letters[i] = rnd.choice(["", "q", "qq"])
+            rows.append(f"{words(rnd, 3)} {''.join(letters)} {words(rnd, 3)}")
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string").coalesce(1)
+    found = decontamination.leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    expected = {}
+    for d, text in enumerate(rows):
+        for k, item in enumerate(items):
+            edits = fewest_edits(item, decontamination.plain(text).decode())
+            if edits <= int(len(item) * decontamination.EDIT_RATE):
+                expected[d, k] = edits
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == expected
+    assert all(r.passage in rows[r.doc_id] for r in found)
+
+
 def test_mixed_languages_are_told_apart(spark):
     # Made-up languages: each has its own letters to choose from.
     rnd = random.Random(4)
