@@ -248,7 +248,10 @@ def _send(held: list[tuple], bucket_bits: int) -> Iterator[pa.RecordBatch]:
     values = {k: np.concatenate(x) for k, x in zip(ARRAYS, zip(*held, strict=True), strict=True)}
     order, same = repeated(*(values[k] for k in ARRAYS[:4]))
     again, order = order[same], order[~same]
-    bucket = (values["key"][order] >> np.uint64(64 - bucket_bits)).astype(np.int64)
+    # Segments are known by their smallest hashes, which crowd near zero until they are mixed.
+    bucket = (mix(values["key"][order]) >> np.uint64(64 - bucket_bits)).astype(np.int64)
+    dealt = np.argsort(bucket, kind="stable")
+    order, bucket = order[dealt], bucket[dealt]
     cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         yield _row(bucket[a], 0, {k: v[order[a:b]] for k, v in values.items()})
