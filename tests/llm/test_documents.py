@@ -76,6 +76,21 @@ def test_token_files_hold_all_ids_in_order(spark, docs, texts, tmp_path):
     assert one.count() == 1
 
 
+def test_starts_point_into_the_files_for_repeated_ids(spark, tmp_path):
+    rows = [(1, "one two three four"), (1, "a"), (1, None), (None, "no id"), (1, "a"), (0, "zero zero"), (None, "b c d")]
+    path = f"{tmp_path}/ids"
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, bpe.tokenizer_path(), files=2)
+    stored = token_files.read_token_files(spark, path).orderBy("place").collect()
+    assert [r.doc_id for r in stored] == [None, None, 0, 1, 1, 1, 1]
+    everything = [i for r in stored for i in r.ids]
+    found = token_files.token_catalog(spark, path).orderBy("start").collect()
+    assert [r.start for r in found] == [sum(len(r.ids) for r in stored[:k]) for k in range(len(stored))]
+    for r, s in zip(found, stored, strict=True):
+        ids = everything[r.start: r.start + r.n_tokens]
+        assert (r.doc_id, ids) == (s.doc_id, s.ids)
+        assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
 def test_simhash_groups_equal_all_pairs(docs, texts, empty):
     def fingerprint(text):
         parts = (text or "").encode().lower().split()
