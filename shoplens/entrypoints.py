@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.config import scratch_folder
 from shoplens.operators import (
-    alerts, audit, cleaning, costing, demand_model, forecast, forecast_views, kpis, quality, reconcile, star,
+    alerts, audit, cleaning, costing, demand_model, forecast, forecast_views, kpis, purchases, quality, reconcile, star,
 )
 from shoplens.plans import alert_job, dashboard, forecast_job, load, snapshot
 from shoplens.plans.warehouse import Warehouse
@@ -179,6 +179,15 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.customer_retention(facts(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    items = snapshot.checkpointed(purchases.order_items(clean(spark, folder)), "order-items")
+    return purchases.bought_together(items)
+
+
+def return_tracing(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.return_tracing(clean(spark, folder))
+
+
 def revenue_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.revenue_per_customer(kpis.kpi_snapshot(facts(spark, folder)))
 
@@ -364,6 +373,10 @@ def margin_drops(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.margin_drops(alerts.margin_windows(f), p)
 
 
+def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.alert_backtest(facts(spark, folder))
+
+
 def margin_alert_message(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.margin_alert_message(margin_drops(spark, folder))
 

@@ -143,3 +143,22 @@ SELECT o.forecast_run_id, o.forecast_week, count(s.stock_code) AS products, o.ba
            AS coverage_pct
 FROM over o LEFT JOIN scored s USING (forecast_run_id)
 GROUP BY o.forecast_run_id, o.forecast_week, o.backtest_wape""", facts=True)
+
+ALERT_BACKTEST_SQL = with_clean(""",
+days AS (SELECT DISTINCT date_id AS d FROM facts WHERE date_id <= (SELECT max(date_id) FROM facts) - 7),
+weeks AS (
+    SELECT d, stock_code,
+           sum(revenue) FILTER (WHERE date_id BETWEEN d - 13 AND d - 7) AS r0, sum(profit) FILTER (WHERE date_id BETWEEN d - 13 AND d - 7) AS p0,
+           sum(revenue) FILTER (WHERE date_id BETWEEN d - 6 AND d) AS r1, sum(profit) FILTER (WHERE date_id BETWEEN d - 6 AND d) AS p1,
+           sum(revenue) FILTER (WHERE date_id > d) AS r2, sum(profit) FILTER (WHERE date_id > d) AS p2
+    FROM days JOIN facts ON date_id BETWEEN d - 13 AND d + 7
+    WHERE NOT is_return GROUP BY d, stock_code
+)
+SELECT d AS period_end, stock_code, CASE WHEN r0 > 0 THEN p0::DOUBLE / r0::DOUBLE * 100 END AS prior_margin_pct,
+       CASE WHEN r1 > 0 THEN p1::DOUBLE / r1::DOUBLE * 100 END AS recent_margin_pct,
+       CASE WHEN r2 > 0 THEN p2::DOUBLE / r2::DOUBLE * 100 END AS next_margin_pct
+FROM weeks
+WHERE r0 > 50 AND r1 <> 0
+  AND sign(r1) * (CAST(p0 AS DECIMAL(18,2)) * CAST(r1 AS DECIMAL(18,2)) - CAST(p1 AS DECIMAL(18,2)) * CAST(r0 AS DECIMAL(18,2)))
+      > 0.1 * abs(CAST(r0 AS DECIMAL(18,2)) * CAST(r1 AS DECIMAL(18,2)))
+QUALIFY row_number() OVER (PARTITION BY d ORDER BY p0::DOUBLE / r0::DOUBLE - p1::DOUBLE / r1::DOUBLE DESC, stock_code) <= 5""", facts=True)

@@ -8,14 +8,14 @@ import duckdb
 import pytest
 
 from shoplens import entrypoints
-from shoplens.operators import alerts_sql, cleaning_sql, forecast_sql, kpis_sql, quality_sql
+from shoplens.operators import alerts_sql, cleaning_sql, forecast_sql, kpis_sql, purchases_sql, quality_sql
 
 TABLES = ["invoice_lines", "sheet_lines", "load_control", "alert_history", "forecast_runs", "forecast_rows"]
 
 
 def _expected_result_queries():
     out = {}
-    for module in (cleaning_sql, kpis_sql, forecast_sql, alerts_sql, quality_sql):
+    for module in (cleaning_sql, kpis_sql, forecast_sql, alerts_sql, purchases_sql, quality_sql):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_") and attr.upper() == attr:
                 name = attr[:-4].lower()
