@@ -4,7 +4,8 @@ An item that occurs in a document with at most e edits shares many character
 q-grams with it, all near one diagonal: at least m - q + 1 - e * q of them for m
 characters (the q-gram lemma). Shared q-grams are counted in overlapping
 diagonal bands, bands below that bound are dropped, and the rest are verified
-by banded alignment. The filter loses nothing.
+by banded alignment. The filter loses nothing. Short items would match by chance
+within an edit or two, so they count only where they stand letter for letter.
 
 Benchmark items are a stated query set. They are sent to the tasks in blocks of
 bounded size, and each block meets all documents.
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,13 +28,15 @@ from shoplens.llm.common import ranges, slices, texts
 Q = 10
 # Edits allowed per character of an item.
 EDIT_RATE = 0.08
-# Items with fewer characters say too little to be a leak, and are ignored.
-MIN_CHARS = 40
+# Items with fewer characters must occur unedited, as whole words.
+EDITED_FROM = 40
 BLOCK_BYTES = 4 << 20
 SLICE = 1 << 20
 TABLE_BITS = 21
 # Alignments done at once.
 BATCH = 2_000
+# Shared q-grams counted at once, which bounds memory where a text and an item repeat the same letters.
+HITS = 1 << 20
 
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -70,7 +74,7 @@ class ItemIndex:
         lengths = np.array([len(x) for x in items], np.int64)
         found = [grams(np.frombuffer(x, np.uint8)) for x in items]
         counts = np.array([len(x) for x in found], np.int64)
-        gram = np.concatenate(found)
+        gram = np.concatenate([np.zeros(0, np.uint64), *found])
         order = np.argsort(gram, kind="stable")
         # The budget is such that an item keeps at least one q-gram.
         edits = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q)
@@ -90,18 +94,31 @@ def candidates(index: ItemIndex, table: np.ndarray, data: np.ndarray) -> tuple[n
     gram = grams(data)
     at = np.flatnonzero(table[gram >> np.uint64(64 - TABLE_BITS)])
     low = np.searchsorted(index.gram, gram[at], "left")
-    high = np.searchsorted(index.gram, gram[at], "right")
-    hit = ranges(low, high - low)
-    item = index.item[hit]
-    diagonal = np.repeat(at, high - low) - index.place[hit] + index.lengths[item]
-    # Bands twice as wide as the budget, each starting one budget after the last.
-    step = index.edits[item] + 1
-    band = diagonal // step
-    keys = np.concatenate([item * (1 << 40) + band, (item * (1 << 40) + band - 1)[band > 0]])
-    keys, counts = np.unique(keys, return_counts=True)
+    hits = np.searchsorted(index.gram, gram[at], "right") - low
+    total = np.r_[0, np.cumsum(hits)]
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = []
+    start = 0
+    while start < len(at):
+        end = max(start + 1, int(np.searchsorted(total, total[start] + HITS, "right")) - 1)
+        hit = ranges(low[start:end], hits[start:end])
+        item = index.item[hit]
+        diagonal = np.repeat(at[start:end], hits[start:end]) - index.place[hit] + index.lengths[item]
+        # Bands twice as wide as the budget, each starting one budget after the last.
+        band = diagonal // (index.edits[item] + 1)
+        new, n = np.unique(np.concatenate([item * (1 << 40) + band, (item * (1 << 40) + band - 1)[band > 0]]),
+                           return_counts=True)
+        keys, which = np.unique(np.concatenate([keys, new]), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+        # A band that ends before the next place gets no more q-grams.
+        item, band = keys >> 40, keys & ((1 << 40) - 1)
+        settled = (band + 2) * (index.edits[item] + 1) <= at[end] if end < len(at) else np.ones(len(keys), bool)
+        enough = counts >= np.maximum(1, index.lengths[item] - Q + 1 - index.edits[item] * Q)
+        found.append(keys[settled & enough])
+        keys, counts = keys[~settled], counts[~settled]
+        start = end
+    keys = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
     item, band = keys >> 40, keys & ((1 << 40) - 1)
-    enough = counts >= np.maximum(1, index.lengths[item] - Q + 1 - index.edits[item] * Q)
-    item, band = item[enough], band[enough]
     return item, band * (index.edits[item] + 1) - index.lengths[item]
 
 
@@ -155,13 +172,13 @@ LEAK = T.StructType([
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The usable items, each text once, in blocks of bounded size."""
+    """The items that hold a letter or digit, each text once, in blocks of bounded size."""
     rows = (benchmark.filter("text is not null and item_id is not null").groupBy("text")
             .agg(F.min("item_id").alias("item_id")).toLocalIterator())
     ids, items, size = [], [], 0
     for row in rows:
         item = plain(row["text"])
-        if len(item) < max(MIN_CHARS, 2 * Q):
+        if not item:
             continue
         ids.append(row["item_id"])
         items.append(item)
@@ -180,23 +197,41 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -
     and punctuation aside: one row for each item and document, the occurrence
     with the fewest edits. Null and empty texts hold nothing; of items with
     equal texts the smallest item_id is named; repeated documents give repeated
-    rows. Items shorter than MIN_CHARS are ignored.
+    rows. Items shorter than EDITED_FROM are found only unedited, as whole words.
     """
     spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     found = spark.createDataFrame([], LEAK)
     for ids, items in _blocks(benchmark):
-        found = found.union(source.mapInArrow(_finder(spark.sparkContext.broadcast(
-            ItemIndex.build(ids, items, edit_rate))), LEAK))
+        short = [(i, x) for i, x in zip(ids, items, strict=True) if len(x) < EDITED_FROM]
+        long = [(i, x) for i, x in zip(ids, items, strict=True) if len(x) >= EDITED_FROM]
+        index = ItemIndex.build([i for i, _ in long], [x for _, x in long], edit_rate)
+        found = found.union(source.mapInArrow(_finder(spark.sparkContext.broadcast((index, short))), LEAK))
     return found
 
 
+def _whole_words(items: list[tuple[int, bytes]]):
+    """A function that names the items standing in a folded text as they are, with a blank on each side."""
+    if not items:
+        return lambda text: []
+    named: dict[str, list[tuple[int, bytes]]] = {}
+    for item_id, item in items:
+        # Bytes as Latin-1 letters keep their places.
+        named.setdefault(f" {item.decode('latin-1')} ", []).append((item_id, item))
+    automaton = ahocorasick.Automaton()
+    for word, same in named.items():
+        automaton.add_word(word, same)
+    automaton.make_automaton()
+    return lambda text: sorted({x for _, same in automaton.iter(f" {text.decode('latin-1')} ") for x in same})
+
+
 def _finder(shared):
     def find(batches):
-        index: ItemIndex = shared.value
+        index, short = shared.value
         table = index.table()
+        unedited = _whole_words(short)
         # More line breaks than any item has edits, so that no alignment reaches from one document into the next.
-        gap = b"\n" * (int(index.edits.max()) + 1)
+        gap = b"\n" * (int(index.edits.max(initial=0)) + 1)
         for batch in slices(batches, "text", SLICE):
             folded = [plain(x) for x in texts(batch.column("text"))]
             ends = np.cumsum([len(x) + len(gap) for x in folded])
@@ -219,6 +254,9 @@ def _finder(shared):
                      "item_chars": int(index.lengths[k]),
                      "passage": data[a:b].tobytes().decode("utf-8", "replace")}
                     for (d, k), (e, a, b) in sorted(best.items())]
+            rows += [{"doc_id": doc_ids[d], "item_id": k, "edits": 0, "item_chars": len(item),
+                      "passage": item.decode("utf-8", "replace")}
+                     for d, text in enumerate(folded) for k, item in unedited(text)]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32()),
                 ("item_chars", pa.int32()), ("passage", pa.string())]))

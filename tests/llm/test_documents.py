@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -175,6 +176,29 @@ def test_leaks_are_found_within_the_edit_budget(spark, docs, empty):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    # Made-up questions; two differ only in marks.
+    items = [(1, "Who wrote it?"), (2, "x"), (3, "?!"), (4, "who wrote it"), (5, "été 1900")]
+    docs = [(1, "They ask: who WROTE it, and x."), (2, "who wrote item"), (3, "xx L'été (1900)"), (4, ""), (5, None), (6, "x x x")]
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.passage) for r in found) == [
+        (1, 1, 0, "who wrote it"), (1, 2, 0, "x"), (1, 4, 0, "who wrote it"), (3, 5, 0, "été 1900"), (6, 2, 0, "x")]
+
+
+def test_candidates_do_not_depend_on_the_pieces_they_are_counted_in(monkeypatch):
+    rnd = random.Random(2)
+    items = [b"a" * 60, b"ab" * 40, words(rnd, 20).encode(), words(rnd, 30).encode()]
+    data = np.frombuffer(b"a" * 3000 + items[2] + b"ab" * 500 + items[3][:70] + b"q" + items[3][70:] + b"a" * 200, np.uint8)
+    index = decontamination.ItemIndex.build([1, 2, 3, 4], items, decontamination.EDIT_RATE)
+    whole = decontamination.candidates(index, index.table(), data)
+    assert set(whole[0]) == {0, 1, 2, 3}
+    for hits in (1, 500, 20_000):
+        monkeypatch.setattr(decontamination, "HITS", hits)
+        parts = decontamination.candidates(index, index.table(), data)
+        assert all((a == b).all() for a, b in zip(whole, parts, strict=True))
+
+
 def fewest_edits(item, text):
     """Edits between an item and the part of a text that is closest to it."""
     above = [0] * (len(text) + 1)
