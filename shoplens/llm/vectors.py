@@ -161,14 +161,17 @@ def range_join(vectors: DataFrame, min_cosine: float) -> DataFrame:
     (other vectors linked directly), component_id (smallest vec_id reachable,
     itself included) and kept (vec_id = component_id). Null and zero vectors and
     those with null or non-finite components link with nothing; vectors of
-    different lengths do not link.
+    different lengths do not link. Rows are compared by their vectors alone, so
+    rows that share a vec_id, or have none, are vectors of their own; only a group
+    without any vec_id has a null component_id.
     """
     usable = (F.size("embedding") > 0) & ~F.exists(
         "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(
         "embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     distinct = staged(rows.filter("usable").groupBy("embedding").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies")).filter("node is not null"), "distinct-vectors")
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     found = None
     widths = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
     for width, n in widths:
@@ -180,10 +183,13 @@ def range_join(vectors: DataFrame, min_cosine: float) -> DataFrame:
         return alone
     found = staged(found, "vector-links")
     groups = components(found.filter("links is null").select("a", "b"))
+    # Only linked vectors take their name from a group.
+    names = (groups.join(distinct.select("node", "first"), "node").groupBy("component")
+             .agg(F.min("first").alias("name")))
     totals = (distinct.join(found.filter("links is not null").select(F.col("a").alias("node"), "links"), "node")
-              .join(groups, "node", "left")
+              .join(groups.join(names, "component"), "node", "left")
               .select("embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "node").alias("component_id")))
+                      F.coalesce("name", "first").alias("component_id")))
     linked = (rows.join(totals, (rows.embedding == totals.embedding) & rows.usable, "left")
               .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                       F.coalesce("component_id", "vec_id").alias("component_id")))

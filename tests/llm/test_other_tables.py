@@ -58,6 +58,15 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, per_pivot, block):
     assert vectors.range_join(table.limit(0), 0.95).count() == 0
 
 
+def test_vectors_that_share_an_id_or_have_none_are_told_apart(spark):
+    east, north, up = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(1, east), (1, north), (2, [1.0, 0.1, 0.0]), (3, [0.1, 1.0, 0.0]), (None, [1.0, 0.0, 0.1]), (None, up), (None, None)]
+    found = vectors.range_join(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        (1, 2, 1, True), (1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (None, 2, 1, False),
+        (None, 0, None, False), (None, 0, None, False)], key=repr)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     # Made-up pages: copies, an empty and a null one, a record mark in the text, odd URLs.
     pages = [(1, "http://a.example.com/x", "same"), (2, "https://b.example.com/", "same"), (3, None, None), (4, "", ""),
