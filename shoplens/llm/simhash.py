@@ -6,15 +6,16 @@ found by a self-join of binary tries: pairs of nodes go down together, the
 bits in which they differ add up, and a pair over the budget is dropped with
 everything below it.
 
-The tries are dealt over the cluster by the pigeonhole rule: of d + 1 blocks
-of bits, two fingerprints that differ in at most d bits have one in common. So
-each distinct fingerprint goes to d + 1 cells, one for each block value, and
-a cell's trie covers the other bits.
+The tries are dealt over the cluster by the pigeonhole rule: of d + 2 blocks
+of bits, two fingerprints that differ in at most d bits have two in common. So
+each distinct fingerprint goes to one cell for each pair of blocks, named by the
+bits of both, and a cell's trie covers the other bits. With d = 4 that is 15
+copies of eight bytes, and about two million cells for each pair of blocks.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.common import slices, staged, text_buffer, with_results
+from shoplens.llm.common import mix, slices, staged, text_buffer, with_results
 from shoplens.llm.components import components
 
 SEED = 42
@@ -172,15 +173,17 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     Returns pairs (a, b) that connect all linked fingerprints of a cell through
     its smallest one, so a cell of n fingerprints gives fewer than n pairs.
     """
-    blocks = max_distance + 1
+    blocks = max_distance + 2
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges[:-1], edges[1:], strict=True)]
+    pairs = [a | b for a, b in combinations(masks, 2)]
 
     def deal(batches):
         for batch in batches:
             prints = np.asarray(batch.column(0)).view(np.uint64)
-            for k, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
-                value = (prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
-                cell = (value.astype(np.int64) << 6) | k
+            for k, mask in enumerate(pairs):
+                # Cells whose mixed names are equal are joined as one, which adds no link that isn't true.
+                cell = mix((prints & np.uint64(mask)) + np.uint64(k)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(cell), batch.column(0)],
                                                  names=["cell", "fingerprint"])
 
