@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Parquet codec of stored tables. Row keys are hexadecimal digests, which it halves.
+STORED_COMPRESSION = "zstd"
+
 
 def build_session(master: str = "local[*]", app_name: str = "shoplens",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:

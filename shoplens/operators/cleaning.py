@@ -1,13 +1,12 @@
 """From raw invoice lines to typed, filtered, keyed and costed clean lines.
 
 Plan at scale: parsing, filtering and defaults are narrow expressions fused
-into the scan's code-generated stage. Identical lines are collapsed into one
-row with a copy count by an aggregate with map-side combine, so the digest,
-unit cost, revenue and profit are computed once per distinct line. The copies
-are then regenerated with their ordinals: every line is cut into blocks of a
-few copies, and the blocks are range-partitioned by date before they expand. So
-a line repeated very often spreads over many tasks, and a stored table comes out
-in date order, whose files a date range can skip.
+into the scan's code-generated stage. Kept lines are shuffled once, by ranges
+of invoice date and number. That brings identical lines together, where they are
+collapsed into one row with a copy count, and a stored table comes out in date
+order, whose files a date range can skip. The copies are then regenerated with
+their ordinals. Every line is cut into blocks of a few copies; a line with more
+than one block has them dealt to many tasks before they expand.
 """
 
 from __future__ import annotations
@@ -124,6 +123,15 @@ def distinct_lines(kept: DataFrame) -> DataFrame:
     return kept.groupBy(*REQUIRED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def dated_lines(kept: DataFrame) -> DataFrame:
+    """`distinct_lines` in ranges of invoice date and number.
+
+    Both are grouping columns, so the ranges serve the count as well and lines are
+    shuffled once. Lines of one invoice stay side by side, which compresses well.
+    """
+    return distinct_lines(kept.repartitionByRange("invoice_date", "invoice_no"))
+
+
 def copy_blocks(lines: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
     """Cut every distinct line into numbered blocks of at most `block` copies."""
     last = F.floor((F.col("copies") - 1) / block)
@@ -135,6 +143,12 @@ def by_date(blocks: DataFrame) -> DataFrame:
     return blocks.repartitionByRange(F.to_date("invoice_date"), F.xxhash64(*REQUIRED_COLUMNS), "block")
 
 
+def spread_repeats(blocks: DataFrame) -> DataFrame:
+    """Deal the blocks of lines that have several; all other lines stay where they are."""
+    several = F.col("copies") > COPY_BLOCK
+    return blocks.where(~several).unionByName(by_date(blocks.where(several)))
+
+
 def expand_blocks(blocks: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
     """Regenerate the copies of every block, numbering those of a line 0..copies-1 in `ordinal`."""
     first = F.col("block") * block
@@ -149,23 +163,46 @@ def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
     One row per kept raw line (identical lines all stay). `source_row_key` is
     the line digest, a dash and the 0-based ordinal among identical lines.
     `cost` (stock_code, unit_cost) defaults to the unit cost computed from these
-    same lines. Rows come range-partitioned by date. The distinct lines feed both the cost and the lines themselves;
-    `stage` (for example a reliable checkpoint) materializes them once so the
-    raw input is scanned and aggregated only once.
+    same lines. Rows come range-partitioned by date. `stage` (for example a
+    reliable checkpoint) stores the costs first, one row per product, so that their
+    size is known and the lines find them without another shuffle.
+    """
+    return with_row_keys(numbered_lines(frames, cost, stage)).select(*CLEAN_COLUMNS)
+
+
+def numbered_lines(frames: list[DataFrame], cost: DataFrame | None = None,
+                   stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Clean lines with their `ordinal` among identical lines instead of the source_row_key.
+
+    This is the form to store: the key is over half of a stored line's size, and
+    `with_row_keys` derives it from the other columns.
     """
     from shoplens.operators.costing import unit_cost_from_lines
 
-    lines = distinct_lines(kept_lines(frames))
-    if stage is not None:
-        lines = stage(lines)
+    kept = kept_lines(frames)
     if cost is None:
-        cost = unit_cost_from_lines(lines)
-    return costed_lines(lines, cost, spread=by_date)
+        cost = unit_cost_from_lines(kept)
+    return expanded_lines(dated_lines(kept), cost if stage is None else stage(cost), spread=spread_repeats)
+
+
+def row_key() -> Column:
+    return F.concat(line_digest(), F.lit("-"), F.col("ordinal").cast("string"))
+
+
+def with_row_keys(numbered: DataFrame) -> DataFrame:
+    """Lines with their source_row_key in place of the `ordinal`."""
+    return numbered.withColumn("source_row_key", row_key()).drop("ordinal")
 
 
 def costed_lines(lines: DataFrame, cost: DataFrame,
                  spread: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Attach cost, revenue, profit and keys to distinct lines and expand them.
+    """Attach cost, revenue, profit and keys to distinct lines and expand them, as in `expanded_lines`."""
+    return with_row_keys(expanded_lines(lines, cost, spread)).select(*CLEAN_COLUMNS)
+
+
+def expanded_lines(lines: DataFrame, cost: DataFrame,
+                   spread: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Attach cost, revenue and profit to distinct lines and expand them into numbered copies.
 
     `spread` deals the blocks of copies to tasks; without it they stay where they are.
     Where lines have a column `first_ordinal`, their copies are numbered from there on.
@@ -177,7 +214,6 @@ def costed_lines(lines: DataFrame, cost: DataFrame,
     costed = (
         (blocks if spread is None else spread(blocks))
         .withColumn("is_return", flag_returns())
-        .withColumn("digest", line_digest())
         .withColumn("revenue", half_even(F.col("price") * F.col("quantity"), 2, 12))
         .withColumn(
             "profit",
@@ -187,19 +223,10 @@ def costed_lines(lines: DataFrame, cost: DataFrame,
     expanded = expand_blocks(costed)
     if "first_ordinal" in lines.columns:
         expanded = expanded.withColumn("ordinal", F.col("ordinal") + F.col("first_ordinal"))
-    return expanded.select(
-        *REQUIRED_COLUMNS,
-        "is_return",
-        F.concat(F.col("digest"), F.lit("-"), F.col("ordinal").cast("string")).alias("source_row_key"),
-        "unit_cost", "revenue", "profit",
-    )
+    return expanded.select(*REQUIRED_COLUMNS, "is_return", "ordinal", "unit_cost", "revenue", "profit")
 
 
 def keyed_lines(frames: list[DataFrame]) -> DataFrame:
     """Clean lines with their source_row_key, before any cost is attached."""
     blocks = by_date(copy_blocks(distinct_lines(kept_lines(frames))))
-    expanded = expand_blocks(blocks.withColumn("digest", line_digest()))
-    return expanded.select(
-        *REQUIRED_COLUMNS,
-        F.concat(F.col("digest"), F.lit("-"), F.col("ordinal").cast("string")).alias("source_row_key"),
-    )
+    return with_row_keys(expand_blocks(blocks)).select(*REQUIRED_COLUMNS, "source_row_key")

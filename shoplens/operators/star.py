@@ -121,8 +121,8 @@ def sales_facts(clean: DataFrame) -> DataFrame:
 
 
 def in_date_order(df: DataFrame) -> DataFrame:
-    """Sort each task's rows by year and date, so that a file written from them can be read in part."""
-    return df.sortWithinPartitions("year", "date_id")
+    """Sort each task's rows by year, date and invoice, so that a file written from them is small and can be read in part."""
+    return df.sortWithinPartitions("year", "date_id", "invoice_no", "stock_code")
 
 
 def period_filter(facts: DataFrame, year: int | None) -> DataFrame:

@@ -65,8 +65,9 @@ def materialized_clean(spark: SparkSession, frames: list[DataFrame]) -> DataFram
     from shoplens.plans.snapshot import checkpointed
 
     checkpoint_root(spark)
-    clean = cleaning.clean_lines(frames, stage=lambda d: checkpointed(d, "distinct-lines"))
-    return checkpointed(star.in_date_order(star.with_dates(clean)), "clean-lines", ["year"])
+    clean = cleaning.numbered_lines(frames, stage=lambda d: checkpointed(d, "unit-costs"))
+    stored = checkpointed(star.in_date_order(star.with_dates(clean)), "clean-lines", ["year"])
+    return cleaning.with_row_keys(stored).select(*cleaning.CLEAN_COLUMNS, "date_id", "year")
 
 
 def source_dates(clean: DataFrame):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import shoplens
-from shoplens.config import checkpoint_root, scratch_folder
+from shoplens.config import STORED_COMPRESSION, checkpoint_root, scratch_folder
 from shoplens.operators import cleaning, star
 from shoplens.sources import tables
 
@@ -89,7 +89,7 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], name: str,
     final = f"{root}/{fingerprint}"
     if not _exists(spark, f"{final}/_SUCCESS"):
         staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-        writer = build().write.mode("errorifexists")
+        writer = build().write.mode("errorifexists").option("compression", STORED_COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
@@ -111,7 +111,8 @@ def checkpointed(df: DataFrame, purpose: str = "stage", partition_by: list[str]
     """
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
-    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
+    writer = df.write.mode("errorifexists").option("compression", STORED_COMPRESSION)
+    writer.partitionBy(*partition_by or []).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -122,12 +123,12 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     fp = input_fingerprint(spark, paths)
 
     def build() -> DataFrame:
-        clean = cleaning.clean_lines(tables.read_raw_sources(spark, folder),
-                                     stage=lambda d: checkpointed(d, "distinct-lines"))
+        clean = cleaning.numbered_lines(tables.read_raw_sources(spark, folder),
+                                        stage=lambda d: checkpointed(d, "unit-costs"))
         return star.in_date_order(star.with_dates(clean).withColumn("loaded_at", F.localtimestamp()))
 
     stored = materialize(spark, build, "clean_lines", fp, partition_by=["year"])
-    return stored.select(
+    return cleaning.with_row_keys(stored).select(
         *cleaning.CLEAN_COLUMNS, "date_id", F.col("year").cast("int").alias("year"), "loaded_at"
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens import schemas
+from shoplens.config import STORED_COMPRESSION
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -93,7 +94,7 @@ class Warehouse:
         return self.spark.read.schema(self.schema(table)).parquet(path)
 
     def _writer(self, table: str, df: DataFrame):
-        w = self._conform(table, df).write
+        w = self._conform(table, df).write.option("compression", STORED_COMPRESSION)
         parts = schemas.PARTITIONS.get(table)
         return w.partitionBy(*parts) if parts else w
 

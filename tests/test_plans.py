@@ -3,6 +3,7 @@
 import pytest
 
 from shoplens import entrypoints
+from shoplens.operators import cleaning
 
 
 def _plan(df) -> str:
@@ -46,6 +47,29 @@ def test_margin_windows_read_two_weeks(spark, small_dir):
     assert "GreaterThanOrEqual(date_id," in scan and "PartitionFilters: [isnotnull(year" in scan
 
 
+def test_lines_are_shuffled_once_to_be_counted_and_dated(spark, small_dir):
+    kept = cleaning.kept_lines(entrypoints.raw_sources(spark, small_dir))
+    plan = _plan(cleaning.dated_lines(kept))
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(invoice_date" in plan
+
+
 def test_unit_cost_shuffles_prices_only(spark, small_dir):
     exchanges = [line for line in _plan(entrypoints.unit_cost(spark, small_dir)).split("\n") if "Exchange" in line]
     assert exchanges and not any("invoice_no" in line for line in exchanges)
+
+
+def test_stored_lines_derive_their_keys(spark, small_dir):
+    clean = entrypoints.clean(spark, small_dir)
+    stored = spark.read.parquet(*clean.inputFiles())
+    assert "source_row_key" in clean.columns and "source_row_key" not in stored.columns
+    assert clean.count() == clean.select("source_row_key").distinct().count()
+
+
+def test_lines_repeated_over_a_block_keep_all_copies(spark):
+    # Made-up lines: one sold 40 times in the same way, one sold once.
+    raw = spark.createDataFrame([("1", "A", "MUG", "1", "2023-01-02 10:00:00", "2.00", "7", "Spain")] * 40 +
+                                [("2", "B", "CUP", "1", "2023-01-03 10:00:00", "3.00", None, "Spain")],
+                                "Invoice string, StockCode string, Description string, Quantity string, "
+                                "InvoiceDate string, UnitPrice string, CustomerID string, Country string")
+    ordinals = [int(r.source_row_key.split("-")[1]) for r in cleaning.clean_lines([raw]).where("invoice_no = '1'").collect()]
+    assert sorted(ordinals) == list(range(40))
