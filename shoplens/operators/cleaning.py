@@ -228,5 +228,5 @@ def expanded_lines(lines: DataFrame, cost: DataFrame,
 
 def keyed_lines(frames: list[DataFrame]) -> DataFrame:
     """Clean lines with their source_row_key, before any cost is attached."""
-    blocks = by_date(copy_blocks(distinct_lines(kept_lines(frames))))
+    blocks = spread_repeats(copy_blocks(dated_lines(kept_lines(frames))))
     return with_row_keys(expand_blocks(blocks)).select(*REQUIRED_COLUMNS, "source_row_key")
