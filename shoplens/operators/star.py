@@ -91,13 +91,12 @@ def dim_location(clean: DataFrame, existing: DataFrame | None = None) -> DataFra
 def fact_sales(clean: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """Invoice-line facts with dimension keys, money to cents and a year column.
 
-    `locations` is dim_location; when omitted it is derived from `clean`. The
-    join key is the country, and the dimension side is small, so adaptive
-    execution broadcasts it after measuring it at run time.
+    `locations` is dim_location; when omitted it is derived from `clean`. It has
+    one row per country and is broadcast, so the lines are not shuffled to find it.
     """
     if locations is None:
         locations = dim_location(clean)
-    facts = clean.join(locations.select("country", "location_id"), "country", "left")
+    facts = clean.join(F.broadcast(locations.select("country", "location_id")), "country", "left")
     return sales_facts(facts).select(*FACT_COLUMNS)
 
 

@@ -73,3 +73,8 @@ def test_lines_repeated_over_a_block_keep_all_copies(spark):
                                 "InvoiceDate string, UnitPrice string, CustomerID string, Country string")
     ordinals = [int(r.source_row_key.split("-")[1]) for r in cleaning.clean_lines([raw]).where("invoice_no = '1'").collect()]
     assert sorted(ordinals) == list(range(40))
+
+
+def test_facts_find_their_location_without_a_shuffle_of_lines(spark, small_dir):
+    plan = _plan(entrypoints.fact_sales(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
