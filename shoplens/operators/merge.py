@@ -47,6 +47,11 @@ def upsert_update(stored: DataFrame, batch: DataFrame, keys: list[str], update_c
     return j.select(*keys, *cols).select(*stored.columns)
 
 
+def stamped(facts: DataFrame, loaded_at=None) -> DataFrame:
+    """Facts with the time of their load, by default now."""
+    return facts.withColumn("loaded_at", F.localtimestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz"))
+
+
 def fact_append(stored: DataFrame, facts: DataFrame, loaded_at=None) -> DataFrame:
     """Facts whose source_row_key is not stored yet, stamped with loaded_at.
 
@@ -54,6 +59,4 @@ def fact_append(stored: DataFrame, facts: DataFrame, loaded_at=None) -> DataFram
     literal-free semi-join filter Catalyst can push into the scan of a
     date-partitioned table when the range is known.
     """
-    ts = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
-    fresh = facts.join(stored.select("source_row_key"), "source_row_key", "left_anti")
-    return fresh.withColumn("loaded_at", ts)
+    return stamped(facts.join(stored.select("source_row_key"), "source_row_key", "left_anti"), loaded_at)

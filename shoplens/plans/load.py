@@ -162,12 +162,13 @@ def chunk_facts(wh: Warehouse, clean: DataFrame, chunk: Chunk, loaded_at=None) -
     """Facts of the chunk whose source_row_key is not stored yet.
 
     The stored facts are read only for the chunk's dates, so partition pruning
-    limits the anti-join to the years the chunk touches.
+    limits the anti-join to the years the chunk touches. Where none are stored for
+    those dates, as in most loads, there is nothing to compare and no shuffle.
     """
     in_chunk = dated_between(clean, chunk.start, chunk.end)
     facts = star.fact_sales(in_chunk, wh.read("dim_location"))
     stored = dated_between(wh.read("fact_sales"), chunk.start, chunk.end)
-    return merge.fact_append(stored, facts, loaded_at)
+    return merge.stamped(facts, loaded_at) if stored.isEmpty() else merge.fact_append(stored, facts, loaded_at)
 
 
 def append_facts(wh: Warehouse, new_facts: DataFrame) -> int:

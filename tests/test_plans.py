@@ -4,6 +4,8 @@ import pytest
 
 from shoplens import entrypoints
 from shoplens.operators import cleaning
+from shoplens.plans import load
+from shoplens.plans.warehouse import Warehouse
 
 
 def _plan(df) -> str:
@@ -76,5 +78,17 @@ def test_lines_repeated_over_a_block_keep_all_copies(spark):
 
 
 def test_facts_find_their_location_without_a_shuffle_of_lines(spark, small_dir):
-    plan = _plan(entrypoints.fact_sales(spark, small_dir))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = _plan(entrypoints.fact_sales(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_first_load_compares_with_no_stored_facts(spark, small_dir, tmp_path):
+    clean = entrypoints.clean(spark, small_dir)
+    chunk = load.Chunk(*load.source_dates(clean))
+    facts = load.chunk_facts(Warehouse(spark, str(tmp_path / "wh")).init(), clean, chunk)
+    assert "LeftAnti" not in _plan(facts) and "loaded_at" in facts.columns
