@@ -1,9 +1,10 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens import entrypoints
-from shoplens.operators import cleaning
+from shoplens.operators import cleaning, merge, quality, reconcile
 from shoplens.plans import load
 from shoplens.plans.warehouse import Warehouse
 
@@ -92,3 +93,8 @@ def test_first_load_compares_with_no_stored_facts(spark, small_dir, tmp_path):
     chunk = load.Chunk(*load.source_dates(clean))
     facts = load.chunk_facts(Warehouse(spark, str(tmp_path / "wh")).init(), clean, chunk)
     assert "LeftAnti" not in _plan(facts) and "loaded_at" in facts.columns
+
+
+def test_quality_checks_shuffle_no_row_keys(spark, small_dir):
+    plan = _plan(quality.check_measures(entrypoints.clean(spark, small_dir), 0))
+    assert "hashpartitioning(" in plan and "hashpartitioning(source_row_key" not in plan
