@@ -6,7 +6,7 @@ stored rows; the result is written as a new table version (or appended).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,11 +52,26 @@ def stamped(facts: DataFrame, loaded_at=None) -> DataFrame:
     return facts.withColumn("loaded_at", F.localtimestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz"))
 
 
+def packed_key(key: Column) -> Column:
+    """A row key with its digest as 32 bytes instead of 64 digits; any other text is kept as it is."""
+    packed = F.concat(F.lit(b"\x01"), F.unhex(F.substring(key, 1, 64)), F.encode(F.substr(key, F.lit(65)), "UTF-8"))
+    return F.when(key.rlike("^[0-9a-f]{64}-"), packed).otherwise(F.concat(F.lit(b"\x00"), F.encode(key, "UTF-8")))
+
+
+def unpacked_key(packed: Column) -> Column:
+    """The row key that `packed_key` packed."""
+    digits = F.lower(F.hex(F.substring(packed, 2, 32)))
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"\x01"), F.concat(
+        digits, F.decode(F.substr(packed, F.lit(34)), "UTF-8"))).otherwise(F.decode(F.substr(packed, F.lit(2)), "UTF-8"))
+
+
 def fact_append(stored: DataFrame, facts: DataFrame, loaded_at=None) -> DataFrame:
     """Facts whose source_row_key is not stored yet, stamped with loaded_at.
 
-    The stored side is first restricted to the new facts' date range, a
-    literal-free semi-join filter Catalyst can push into the scan of a
-    date-partitioned table when the range is known.
+    Both sides are shuffled by their keys, which are over half of a fact's size
+    and therefore packed on the way.
     """
-    return stamped(facts.join(stored.select("source_row_key"), "source_row_key", "left_anti"), loaded_at)
+    key = packed_key(F.col("source_row_key"))
+    new = facts.withColumn("source_row_key", key).join(
+        stored.select(key.alias("source_row_key")), "source_row_key", "left_anti")
+    return stamped(new.withColumn("source_row_key", unpacked_key(F.col("source_row_key"))).select(*facts.columns), loaded_at)

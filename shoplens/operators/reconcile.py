@@ -37,9 +37,9 @@ def source_overlap(exports: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def stored_lines(facts: DataFrame) -> DataFrame:
-    """(digest, stored, next_ordinal) of the lines behind stored facts, read off their keys."""
+    """(digest, stored, next_ordinal) of the lines behind stored facts, read off their keys; the digest is binary."""
     ordinal = F.substring_index("source_row_key", "-", -1).cast("long")
-    return facts.groupBy(F.substring_index("source_row_key", "-", 1).alias("digest")).agg(
+    return facts.groupBy(F.unhex(F.substring_index("source_row_key", "-", 1)).alias("digest")).agg(
         F.count("*").alias("stored"), (F.max(ordinal) + 1).alias("next_ordinal"))
 
 
@@ -49,7 +49,7 @@ def missing_lines(lines: DataFrame, facts: DataFrame) -> DataFrame:
     `copies` becomes the number that is missing and `first_ordinal` the first free
     number among equal lines, so that keys made from them are new.
     """
-    dated = lines.filter("invoice_date is not null").withColumn("digest", cleaning.line_digest())
+    dated = lines.filter("invoice_date is not null").withColumn("digest", F.unhex(cleaning.line_digest()))
     stored = F.coalesce("stored", F.lit(0))
     return dated.join(stored_lines(facts), "digest", "left").withColumn("copies", F.col("copies") - stored).filter(
         "copies > 0").withColumn("first_ordinal", F.coalesce("next_ordinal", F.lit(0))).drop("digest", "stored", "next_ordinal")

@@ -25,7 +25,7 @@ def recover_late_lines(wh: Warehouse, exports: list[DataFrame], cost_sources: li
     interrupted and repeated appends what is still missing and nothing twice.
     """
     lines = checkpointed(cleaning.distinct_lines(cleaning.kept_lines(exports)), "export-lines")
-    cost = costing.unit_cost_from_lines(cleaning.distinct_lines(cleaning.kept_lines(cost_sources)))
+    cost = checkpointed(costing.unit_cost_from_lines(cleaning.kept_lines(cost_sources)), "unit-costs")
     stored = wh.read("dim_location")
     wh.append("dim_location", star.dim_location(lines, stored).join(stored.select("country"), "country", "left_anti"))
     missing = reconcile.missing_facts(lines, wh.read("fact_sales"), cost, wh.read("dim_location"))

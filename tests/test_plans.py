@@ -98,3 +98,18 @@ def test_first_load_compares_with_no_stored_facts(spark, small_dir, tmp_path):
 def test_quality_checks_shuffle_no_row_keys(spark, small_dir):
     plan = _plan(quality.check_measures(entrypoints.clean(spark, small_dir), 0))
     assert "hashpartitioning(" in plan and "hashpartitioning(source_row_key" not in plan
+
+
+def test_facts_are_compared_by_packed_keys(spark):
+    keys = ["0a" * 32 + "-0", "0a" * 32 + "-12", "0A" * 32 + "-0", "another", "", None]
+    facts = spark.createDataFrame([(k,) for k in keys], "source_row_key string")
+    stored = facts.where(F.col("source_row_key").isin(keys[1], keys[3]) | F.col("source_row_key").isNull())
+    new = merge.fact_append(stored, facts)
+    assert {r.source_row_key for r in new.collect()} == {keys[0], keys[2], "", None}
+    packed = facts.select(F.length(merge.packed_key(F.col("source_row_key"))).alias("n")).first().n
+    assert packed == 35
+
+
+def test_stored_digests_are_binary(spark):
+    facts = spark.createDataFrame([("0a" * 32 + "-0",), ("0a" * 32 + "-1",)], "source_row_key string")
+    assert [tuple(r) for r in reconcile.stored_lines(facts).collect()] == [(bytearray(b"\n" * 32), 2, 2)]
