@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.rounding import half_even
 from shoplens.operators import cleaning
 from shoplens.sources.headers import normalize_columns
+from shoplens.streaming.exports import small_batches
 
 MONEY = "decimal(22,2)"
 
@@ -43,13 +44,14 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, output: str, check
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    query = (
-        daily_totals(sale_lines(stream)).writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with small_batches(spark):
+        query = (
+            daily_totals(sale_lines(stream)).writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
