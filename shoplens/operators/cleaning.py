@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.parse import (
@@ -32,6 +32,9 @@ UNSPECIFIED_COUNTRY = "Unspecified"
 # is also how much heavier than average a task of repeated lines can get.
 COPY_BLOCK = 16
 
+# Lines that one task counts and sorts at once: about 400 MB of memory.
+TASK_LINES = 500_000
+
 CLEAN_COLUMNS = REQUIRED_COLUMNS + [
     "is_return", "source_row_key", "unit_cost", "revenue", "profit",
 ]
@@ -123,13 +126,29 @@ def distinct_lines(kept: DataFrame) -> DataFrame:
     return kept.groupBy(*REQUIRED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dated_lines(kept: DataFrame) -> DataFrame:
-    """`distinct_lines` in ranges of invoice date and number.
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for so many lines: as many as keep each in memory, and small tables still use all cores."""
+    busy = min(spark.sparkContext.defaultParallelism, -(-rows // (TASK_LINES // 10)))
+    return max(1, busy, -(-rows // TASK_LINES))
+
+
+def in_date_ranges(kept: DataFrame, rows: int | None = None) -> DataFrame:
+    """Lines dealt by ranges of invoice date and number, to tasks that fit `rows` lines if given.
+
+    Lines of one invoice stay side by side, which compresses well. Without a number of
+    lines the session's settings decide, and tasks of a large table write to disk what they can't hold.
+    """
+    tasks = [] if rows is None else [task_count(kept.sparkSession, rows)]
+    return kept.repartitionByRange(*tasks, "invoice_date", "invoice_no")
+
+
+def dated_lines(kept: DataFrame, rows: int | None = None) -> DataFrame:
+    """`distinct_lines` in ranges of invoice date and number, as in `in_date_ranges`.
 
     Both are grouping columns, so the ranges serve the count as well and lines are
-    shuffled once. Lines of one invoice stay side by side, which compresses well.
+    shuffled once.
     """
-    return distinct_lines(kept.repartitionByRange("invoice_date", "invoice_no"))
+    return distinct_lines(in_date_ranges(kept, rows))
 
 
 def copy_blocks(lines: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
@@ -171,18 +190,19 @@ def clean_lines(frames: list[DataFrame], cost: DataFrame | None = None,
 
 
 def numbered_lines(frames: list[DataFrame], cost: DataFrame | None = None,
-                   stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   stage: Callable[[DataFrame], DataFrame] | None = None, rows: int | None = None) -> DataFrame:
     """Clean lines with their `ordinal` among identical lines instead of the source_row_key.
 
     This is the form to store: the key is over half of a stored line's size, and
-    `with_row_keys` derives it from the other columns.
+    `with_row_keys` derives it from the other columns. `rows`, the number of raw
+    lines, sizes the tasks.
     """
     from shoplens.operators.costing import unit_cost_from_lines
 
     kept = kept_lines(frames)
     if cost is None:
         cost = unit_cost_from_lines(kept)
-    return expanded_lines(dated_lines(kept), cost if stage is None else stage(cost), spread=spread_repeats)
+    return expanded_lines(dated_lines(kept, rows), cost if stage is None else stage(cost), spread=spread_repeats)
 
 
 def row_key() -> Column:

@@ -60,12 +60,16 @@ def raw_row_count(frames: list[DataFrame]) -> int:
     return int(sum(f.count() for f in frames))
 
 
-def materialized_clean(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
-    """Clean lines, written once in date order to the shared checkpoint folder and read back."""
+def materialized_clean(spark: SparkSession, frames: list[DataFrame], raw_rows: int | None = None) -> DataFrame:
+    """Clean lines, written once in date order to the shared checkpoint folder and read back.
+
+    `raw_rows` is the number of raw lines, if known.
+    """
     from shoplens.plans.snapshot import checkpointed
 
     checkpoint_root(spark)
-    clean = cleaning.numbered_lines(frames, stage=lambda d: checkpointed(d, "unit-costs"))
+    rows = raw_row_count(frames) if raw_rows is None else raw_rows
+    clean = cleaning.numbered_lines(frames, stage=lambda d: checkpointed(d, "unit-costs"), rows=rows)
     stored = checkpointed(star.in_date_order(star.with_dates(clean)), "clean-lines", ["year"])
     return cleaning.with_row_keys(stored).select(*cleaning.CLEAN_COLUMNS, "date_id", "year")
 
@@ -201,7 +205,7 @@ def incremental_load(spark: SparkSession, frames: list[DataFrame], wh: Warehouse
         if raw_rows is None:
             raw_rows = raw_row_count(frames)
         if clean is None:
-            clean = materialized_clean(spark, frames)
+            clean = materialized_clean(spark, frames, raw_rows)
         result.source_rows = raw_rows
         checks = store_checks(wh, clean, raw_rows, run_id, checks)
         result.checks = checks
@@ -250,7 +254,7 @@ def staged_backfill(spark: SparkSession, frames: list[DataFrame], wh: Warehouse,
     if chunk_days <= 0:
         raise ValueError("chunk_days must be positive for a staged backfill")
     raw_rows = raw_row_count(frames)
-    clean = materialized_clean(spark, frames)
+    clean = materialized_clean(spark, frames, raw_rows)
     bounds = source_dates(clean)
     results = []
     checks = None

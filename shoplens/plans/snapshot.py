@@ -123,8 +123,9 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     fp = input_fingerprint(spark, paths)
 
     def build() -> DataFrame:
-        clean = cleaning.numbered_lines(tables.read_raw_sources(spark, folder),
-                                        stage=lambda d: checkpointed(d, "unit-costs"))
+        frames = tables.read_raw_sources(spark, folder)
+        clean = cleaning.numbered_lines(frames, stage=lambda d: checkpointed(d, "unit-costs"),
+                                        rows=sum(f.count() for f in frames))
         return star.in_date_order(star.with_dates(clean).withColumn("loaded_at", F.localtimestamp()))
 
     stored = materialize(spark, build, "clean_lines", fp, partition_by=["year"])

@@ -113,3 +113,10 @@ def test_facts_are_compared_by_packed_keys(spark):
 def test_stored_digests_are_binary(spark):
     facts = spark.createDataFrame([("0a" * 32 + "-0",), ("0a" * 32 + "-1",)], "source_row_key string")
     assert [tuple(r) for r in reconcile.stored_lines(facts).collect()] == [(bytearray(b"\n" * 32), 2, 2)]
+
+
+def test_a_large_table_is_cleaned_in_more_tasks_than_the_session_sets(spark, small_dir):
+    """So that each task holds its lines in memory, however many lines there are."""
+    kept = cleaning.kept_lines(entrypoints.raw_sources(spark, small_dir))
+    assert cleaning.dated_lines(kept, 300 * cleaning.TASK_LINES).rdd.getNumPartitions() > 250
+    assert cleaning.task_count(spark, 0) == 1
