@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +122,8 @@ def test_a_large_table_is_cleaned_in_more_tasks_than_the_session_sets(spark, sma
     kept = cleaning.kept_lines(entrypoints.raw_sources(spark, small_dir))
     assert cleaning.dated_lines(kept, 300 * cleaning.TASK_LINES).rdd.getNumPartitions() > 250
     assert cleaning.task_count(spark, 0) == 1
+
+
+def test_backtest_deals_daily_sums_not_their_copies(spark, small_dir):
+    plan = _plan(entrypoints.alert_backtest(spark, small_dir))
+    assert not re.search(r"hashpartitioning\(stock_code#\d+, period_end#", plan)
