@@ -27,7 +27,7 @@ def source_overlap(exports: DataFrame, workbooks: DataFrame) -> DataFrame:
         return cleaning.kept_lines([frame]).withColumn("side", F.lit(side))
 
     lines = counted(exports, "exports").unionByName(counted(workbooks, "workbooks")).filter("invoice_date is not null")
-    both = lines.groupBy(*REQUIRED_COLUMNS).agg(
+    both = cleaning.in_date_ranges(lines, exports.count() + workbooks.count()).groupBy(*REQUIRED_COLUMNS).agg(
         F.count_if(F.col("side") == "exports").alias("a"), F.count_if(F.col("side") == "workbooks").alias("b"))
     matched = F.least("a", "b")
     revenue = half_even(F.col("price") * F.col("quantity"), 2, 12)

@@ -127,3 +127,7 @@ def test_a_large_table_is_cleaned_in_more_tasks_than_the_session_sets(spark, sma
 def test_backtest_deals_daily_sums_not_their_copies(spark, small_dir):
     plan = _plan(entrypoints.alert_backtest(spark, small_dir))
     assert not re.search(r"hashpartitioning\(stock_code#\d+, period_end#", plan)
+
+
+def test_reconciled_sources_are_dealt_in_date_ranges(spark, small_dir):
+    assert "rangepartitioning(invoice_date" in _plan(entrypoints.source_reconciliation(spark, small_dir))
