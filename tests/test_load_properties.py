@@ -123,3 +123,13 @@ def test_forecast_publish_versions_runs(spark, small_dir, tmp_path):
     assert header.forecast_run_id == before_max + 1 and header.status == "completed"
     stored = wh.read("forecast_sales").where(F.col("forecast_run_id") == header.forecast_run_id).count()
     assert stored == header.sku_count
+
+
+def test_stored_facts_hold_their_line_instead_of_the_row_key(spark, small_dir, tmp_path):
+    clean = entrypoints.clean(spark, small_dir)
+    wh = Warehouse(spark, str(tmp_path / "keys")).init()
+    load.append_facts(wh, merge.stamped(star.fact_sales(clean, with_line=True)))
+    assert spark.read.parquet(wh.current_path("fact_sales")).where("source_row_key is not null").isEmpty()
+    keys = clean.select("source_row_key")
+    stored = wh.read("fact_sales").select("source_row_key")
+    assert stored.count() == keys.count() and keys.exceptAll(stored).isEmpty()
