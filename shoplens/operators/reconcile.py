@@ -56,5 +56,5 @@ def missing_lines(lines: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def missing_facts(lines: DataFrame, facts: DataFrame, cost: DataFrame, locations: DataFrame) -> DataFrame:
-    """Facts for the lines that `facts` lacks, costed by `cost` (stock_code, unit_cost)."""
-    return star.fact_sales(cleaning.costed_lines(missing_lines(lines, facts), cost), locations)
+    """Facts, with their `line`, for the lines that `facts` lacks, costed by `cost` (stock_code, unit_cost)."""
+    return star.fact_sales(cleaning.costed_lines(missing_lines(lines, facts), cost), locations, with_line=True)

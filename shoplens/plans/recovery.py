@@ -8,10 +8,9 @@ exports hold with the stored facts and appends what is missing, however old.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning, costing, reconcile, star
-from shoplens.plans.load import now
+from shoplens.operators import cleaning, costing, merge, reconcile, star
+from shoplens.plans.load import now, raw_row_count
 from shoplens.plans.snapshot import checkpointed
 from shoplens.plans.warehouse import Warehouse
 
@@ -24,11 +23,11 @@ def recover_late_lines(wh: Warehouse, exports: list[DataFrame], cost_sources: li
     missing facts are stored before they are appended, so a run that is
     interrupted and repeated appends what is still missing and nothing twice.
     """
-    lines = checkpointed(cleaning.distinct_lines(cleaning.kept_lines(exports)), "export-lines")
+    lines = checkpointed(cleaning.dated_lines(cleaning.kept_lines(exports), raw_row_count(exports)), "export-lines")
     cost = checkpointed(costing.unit_cost_from_lines(cleaning.kept_lines(cost_sources)), "unit-costs")
     stored = wh.read("dim_location")
     wh.append("dim_location", star.dim_location(lines, stored).join(stored.select("country"), "country", "left_anti"))
     missing = reconcile.missing_facts(lines, wh.read("fact_sales"), cost, wh.read("dim_location"))
-    appended = checkpointed(missing.withColumn("loaded_at", F.lit(now()).cast("timestamp_ntz")), "late-facts")
+    appended = checkpointed(star.in_date_order(star.without_keys(merge.stamped(missing, now()))), "late-facts")
     wh.append("fact_sales", star.in_date_order(appended))
-    return appended.select(*star.FACT_COLUMNS)
+    return star.with_keys(appended).select(*star.FACT_COLUMNS)
