@@ -48,7 +48,10 @@ def return_tracing(clean: DataFrame) -> DataFrame:
     key = ["customer_id", "stock_code", "invoice_date"]
     lines = clean.where(F.col("customer_id") != GUEST)
     bought = ~F.col("is_return") & (F.col("quantity") > 0)
-    moments = (lines.where((F.col("is_return") | bought) & F.col("invoice_date").isNotNull()).groupBy(*key)
+    # Dealt by customer and product, lines are in place both to be summed and to be followed in time.
+    dealt = (lines.where((F.col("is_return") | bought) & F.col("invoice_date").isNotNull())
+             .select(*key, "quantity", "is_return").repartition("customer_id", "stock_code"))
+    moments = (dealt.groupBy(*key)
                .agg(F.sum("quantity").alias("units"), F.bool_or(bought).alias("bought"),
                     F.bool_or("is_return").alias("returned")))
     so_far = Window.partitionBy("customer_id", "stock_code").orderBy("invoice_date").rowsBetween(

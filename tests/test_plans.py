@@ -131,3 +131,8 @@ def test_backtest_deals_daily_sums_not_their_copies(spark, small_dir):
 
 def test_reconciled_sources_are_not_dealt_by_whole_lines(spark, small_dir):
     assert "hashpartitioning(invoice_no" not in _plan(entrypoints.source_reconciliation(spark, small_dir))
+
+
+def test_returns_are_traced_after_one_shuffle_of_lines(spark, small_dir):
+    exchanges = re.findall(r"Exchange hashpartitioning.*", _plan(entrypoints.return_tracing(spark, small_dir)))
+    assert len(exchanges) == 1 and "stock_code" in exchanges[0] and "invoice_date" not in exchanges[0]
