@@ -23,16 +23,21 @@ def bought_together(items: DataFrame) -> DataFrame:
 
     Takes `order_items`. product_a sorts before product_b. Lift is the number of
     shared orders over the number expected if both products were spread over all
-    orders independently. Pairs are counted inside each task before they are
+    orders independently. Products are numbered in their order, so that a pair is one
+    number while it is counted. Pairs are counted inside each task before they are
     shuffled, and adaptive execution splits the tasks of very large orders.
     """
     n = items.select("invoice_no").distinct().count()
-    orders = items.groupBy("stock_code").agg(F.count("*").alias("orders"))
-    a, b = (items.withColumnRenamed("stock_code", f"product_{x}") for x in "ab")
-    pairs = (a.join(b, "invoice_no").where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("shared_orders")))
+    # The ranking window sees each product once, a short list.
+    products = items.groupBy("stock_code").agg(F.count("*").alias("orders")).withColumn(
+        "number", F.row_number().over(Window.orderBy("stock_code")).cast("long"))
+    numbered = items.join(F.broadcast(products.select("stock_code", "number")), "stock_code").select("invoice_no", "number")
+    a, b = (numbered.withColumnRenamed("number", x) for x in "ab")
+    pairs = (a.join(b, "invoice_no").where("a < b").groupBy(F.expr("shiftleft(a, 32) + b").alias("pair"))
+             .agg(F.count("*").alias("shared_orders"))
+             .select("shared_orders", F.shiftright("pair", 32).alias("a"), F.expr("pair & 4294967295").alias("b")))
     for x in "ab":
-        pairs = pairs.join(orders.toDF(f"product_{x}", f"orders_{x}"), f"product_{x}")
+        pairs = pairs.join(F.broadcast(products.toDF(f"product_{x}", f"orders_{x}", x)), x)
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select("product_a", "product_b", "orders_a", "orders_b", "shared_orders",
                         (F.col("shared_orders") * F.lit(float(n)) / expected).alias("lift"))

@@ -136,3 +136,8 @@ def test_reconciled_sources_are_not_dealt_by_whole_lines(spark, small_dir):
 def test_returns_are_traced_after_one_shuffle_of_lines(spark, small_dir):
     exchanges = re.findall(r"Exchange hashpartitioning.*", _plan(entrypoints.return_tracing(spark, small_dir)))
     assert len(exchanges) == 1 and "stock_code" in exchanges[0] and "invoice_date" not in exchanges[0]
+
+
+def test_pairs_of_products_are_dealt_as_one_number(spark, small_dir):
+    plan = _plan(entrypoints.bought_together(spark, small_dir))
+    assert not re.search(r"hashpartitioning\(product_a#\d+, product_b#", plan)
